@@ -276,6 +276,22 @@ WHERE NOT contains(commodity, {_TAB}) AND NOT contains(flow, {_TAB})
 GROUP BY commodity, flow"""
 
 
+# --- streams: the same definitions over the rows of ingested files --------------------
+
+
+def _over_ingested(sql: str) -> str:
+    return LINES_CTE + sql[len(CLEAN_CTE):]
+
+
+STREAM_INGEST_TRADE_FILES_SQL = INGEST_TRADE_FILES_SQL
+STREAM_TRANSACTIONS_PER_YEAR_FLOW_SQL = _over_ingested(TRANSACTIONS_PER_YEAR_FLOW_SQL)
+STREAM_COUNTRY_TRANSACTION_COUNT_SQL = _over_ingested(COUNTRY_TRANSACTION_COUNT_SQL)
+STREAM_AVG_TRADE_PER_YEAR_SQL = _over_ingested(AVG_TRADE_PER_YEAR_SQL)
+STREAM_TOP_COMMODITY_PER_FLOW_SQL = _over_ingested(TOP_COMMODITY_PER_FLOW_SQL)
+STREAM_AVG_TRADE_BY_UNIT_YEAR_CATEGORY_SQL = _over_ingested(AVG_TRADE_BY_UNIT_YEAR_CATEGORY_SQL)
+STREAM_WEIGHT_PER_COMMODITY_FLOW_SQL = _over_ingested(WEIGHT_PER_COMMODITY_FLOW_SQL)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     out = {}
