@@ -20,14 +20,29 @@ def count_by(df: DataFrame, keys: Sequence[str], alias: str = "n") -> DataFrame:
 
 
 def sum_by(df: DataFrame, keys: Sequence[str], measure: str, alias: str) -> DataFrame:
-    """Double sum of ``measure`` per key (NaN if any NaN, Infinity if any Infinity)."""
-    return df.groupBy(*keys).agg(F.sum(measure).alias(alias))
+    """Sum of ``measure`` per key (see :func:`exact_sum`)."""
+    return df.groupBy(*keys).agg(exact_sum(measure).alias(alias))
 
 
 # Exact accumulator for means: 28 integer digits and 10 decimals.
 EXACT_SUM_TYPE = T.DecimalType(38, 10)
 
 
+def exact_sum(measure: str) -> Column:
+    """Aggregate: the sum of ``measure`` as a double, independent of row order.
+
+    Values are added as decimals (each as its shortest decimal text) and the
+    total is rounded to the nearest double once, so the result does not
+    depend on how rows are partitioned or in which order partial sums meet.
+    A group holding NaN, Infinity or a magnitude beyond the decimal range
+    takes the double sum instead: NaN if any value is NaN, else Infinity.
+    """
+    value = F.col(measure)
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    inexact = F.count(F.when(value.isNotNull() & exact.isNull(), F.lit(1)))
+    return F.when(inexact > 0, F.sum(value)).otherwise(F.sum(exact).cast("double"))
+
+
 def exact_mean(measure: str, decimals: int = 2) -> Column:
     """Aggregate: the mean of ``measure`` rounded half-up to ``decimals``.
 

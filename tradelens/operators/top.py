@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.aggregate import exact_sum
+
 
 def top_by(
     df: DataFrame,
@@ -54,5 +56,5 @@ def top_by_total(
     The sum is a hash aggregate with a partial step; the pick then runs on the
     much smaller table of totals.
     """
-    totals = df.groupBy(*keys, label).agg(F.sum(measure).alias(total_alias))
+    totals = df.groupBy(*keys, label).agg(exact_sum(measure).alias(total_alias))
     return top_by(totals, keys, label, total_alias, total_alias if keep_total else None)

@@ -134,15 +134,19 @@ def fail_on_invalid(lines: DataFrame) -> DataFrame:
     """Typed rows of all data lines; the job fails at the first invalid line.
 
     This is the contract of a single report run over a folder: any malformed
-    line anywhere aborts it. The check is a filter placed before the subtotal
-    filter, so it also fires on lines no report would read.
+    line anywhere aborts it, even one in a column no report reads. The check
+    lives inside the ``kind`` value itself (an invalid line's kind is an
+    error), so every later filter on ``kind`` has to evaluate it; a separate
+    ``raise_error`` filter would be folded away when combined with them.
     """
     kinds = with_kind(lines)
-    checked = kinds.where(
-        F.when(F.col("kind") != INVALID, F.lit(True)).otherwise(
-            F.raise_error(
-                F.concat(F.lit("invalid trade line in "), F.col("file_name"), F.lit(": "), F.col("value"))
-            )
-        )
+    message = F.concat(
+        F.lit("invalid trade line in "), F.col("file_name"), F.lit(": "), F.col("value")
+    )
+    checked = kinds.withColumn(
+        "kind",
+        F.when(F.col("kind") == INVALID, F.raise_error(message).cast("string")).otherwise(
+            F.col("kind")
+        ),
     )
     return parse_rows(checked)
