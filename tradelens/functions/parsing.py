@@ -22,21 +22,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optionally signed ASCII digits, nothing around them.
-JVM_INT_PATTERN = r"\A[+-]?[0-9]+\z"
+# Optionally signed ASCII digits.
+JVM_INT_BODY = r"[+-]?[0-9]+"
 
 # The floating-point literal grammar accepted by java.lang.Double.valueOf.
-JVM_DOUBLE_PATTERN = (
-    r"\A[\x00-\x20]*[+-]?("
+JVM_DOUBLE_BODY = (
+    r"[\x00-\x20]*[+-]?(?:"
     r"NaN|Infinity|"
-    r"("
-    r"[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?"
-    r"|\.[0-9]+([eE][+-]?[0-9]+)?"
-    r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
+    r"(?:"
+    r"[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?"
+    r"|\.[0-9]+(?:[eE][+-]?[0-9]+)?"
+    r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
     r")[fFdD]?"
-    r")[\x00-\x20]*\z"
+    r")[\x00-\x20]*"
 )
 
+JVM_INT_PATTERN = r"\A" + JVM_INT_BODY + r"\z"
+JVM_DOUBLE_PATTERN = r"\A" + JVM_DOUBLE_BODY + r"\z"
+
 
 def split_fields(value: Column, sep: str = ";") -> Column:
     """Split a line on ``sep`` without quoting and drop trailing empty fields.

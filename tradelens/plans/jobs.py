@@ -22,6 +22,7 @@ from __future__ import annotations
 import logging
 import os
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -146,13 +147,20 @@ def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -
         kinds.unpersist()
 
     table = spark.read.schema(INGESTED_SCHEMA).parquet(out.table)
-    for name, report in TEXT_REPORTS.items():
+
+    def produce(name: str) -> None:
         if name == "top_commodity_flow":
             totals = reports.weight_per_commodity_flow(table)
             export_weight_totals(totals, out.weight_totals)
             write_lines(_top_flow_lines(totals), out.reports[name])
         else:
-            write_lines(report.sorted_lines(table), out.reports[name])
+            write_lines(TEXT_REPORTS[name].sorted_lines(table), out.reports[name])
+
+    # The reports are independent jobs over the stored table; submitting them
+    # together lets the scheduler overlap their scans and small final stages.
+    with ThreadPoolExecutor(max_workers=len(TEXT_REPORTS)) as pool:
+        for done in [pool.submit(produce, name) for name in TEXT_REPORTS]:
+            done.result()
     return out
 
 

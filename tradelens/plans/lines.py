@@ -24,41 +24,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import field, is_jvm_double, is_jvm_int, parse_measure, split_fields
+from tradelens.functions import field, parse_measure
+from tradelens.functions.parsing import JVM_DOUBLE_BODY, JVM_INT_BODY
 from tradelens.schema import HEADER, SUBTOTAL_CODE
 
 BLANK, HEADER_KIND, INVALID, SUBTOTAL, DATA = "blank", "header", "invalid", "subtotal", "data"
 
-_INT_FIELDS = (1,)
-_DOUBLE_FIELDS = (5, 6, 8)
+_ANY = "[^;]*"
+_OPTIONAL_DOUBLE = "(?:" + JVM_DOUBLE_BODY + ")?"
 
+# A well-formed trade line in one pattern: nine ';'-terminated fields with the
+# year an integer and trade value, weight and quantity empty or doubles, then
+# at least one more non-empty field (the category, or a later field when the
+# category is empty), so that ten fields survive dropping trailing empties.
+WELL_FORMED_LINE = (
+    r"(?s)\A"
+    + ";".join([_ANY, JVM_INT_BODY, _ANY, _ANY, _ANY, _OPTIONAL_DOUBLE, _OPTIONAL_DOUBLE, _ANY, _OPTIONAL_DOUBLE])
+    + r";.*[^;].*\z"
+)
 
-def _is_valid(fields: Column) -> Column:
-    ok = F.size(fields) >= 10
-    for i in _INT_FIELDS:
-        ok = ok & is_jvm_int(field(fields, i))
-    for i in _DOUBLE_FIELDS:
-        f = field(fields, i)
-        ok = ok & ((f == "") | is_jvm_double(f))
-    return ok
 
+def _part(value: Column, n: int) -> Column:
+    return F.split_part(value, F.lit(";"), F.lit(n))
 
-def line_kind(value: Column, fields: Column) -> Column:
-    """The kind of a line, given its text and its split fields."""
+
+def line_kind(value: Column) -> Column:
+    """The kind of a line, from its text alone.
+
+    One regular expression checks the shape of the whole line; the year's
+    32-bit range and the subtotal code are read with ``split_part``. The
+    expression stays small enough for whole-stage code generation.
+    """
+    well_formed = value.rlike(WELL_FORMED_LINE) & _part(value, 2).try_cast("int").isNotNull()
     return (
         F.when(F.coalesce(value, F.lit("")) == "", F.lit(BLANK))
         .when(value == HEADER, F.lit(HEADER_KIND))
-        .when(~_is_valid(fields), F.lit(INVALID))
-        .when(field(fields, 2) == SUBTOTAL_CODE, F.lit(SUBTOTAL))
+        .when(~well_formed, F.lit(INVALID))
+        .when(_part(value, 3) == SUBTOTAL_CODE, F.lit(SUBTOTAL))
         .otherwise(F.lit(DATA))
     )
 
 
 def with_kind(lines: DataFrame) -> DataFrame:
-    """``lines`` plus ``kind`` and the split fields (``_fields``) for later parsing."""
-    return lines.withColumn("_fields", split_fields(F.col("value"))).withColumn(
-        "kind", line_kind(F.col("value"), F.col("_fields"))
-    )
+    """``lines`` plus their ``kind``."""
+    return lines.withColumn("kind", line_kind(F.col("value")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -91,9 +100,13 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def parse_rows(kinds: DataFrame) -> DataFrame:
     """Typed rows of the ``data`` lines of an already classified frame."""
-    f = F.col("_fields")
     position = [c for c in ("file_name", "line_no") if c in kinds.columns]
-    return kinds.where(F.col("kind") == DATA).select(
+    # A data line has ten fields or more, so a plain split gives its fields.
+    data = kinds.where(F.col("kind") == DATA).select(
+        *position, F.split(F.col("value"), ";", -1).alias("_fields")
+    )
+    f = F.col("_fields")
+    return data.select(
         *position,
         field(f, 0).alias("country_or_area"),
         field(f, 1).try_cast("int").alias("year"),

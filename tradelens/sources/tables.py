@@ -16,8 +16,22 @@ from tradelens.schema import TRADE_SCHEMA
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, spread over the cluster's cores if it is tiny."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one file with one row group is read by a single task
+    however many cores wait. Large tables arrive in many splits and are
+    returned unchanged, so at scale this adds no shuffle; the check only
+    plans the scan, it does not run it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
