@@ -80,6 +80,11 @@ def trade_value_per_country_year(spark: SparkSession, data_dir: str) -> DataFram
     return reports.trade_value_per_country_year(_clean(spark, data_dir))
 
 
+def trade_balance_per_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports, imports and balance per country and year."""
+    return reports.trade_balance_per_country_year(_clean(spark, data_dir))
+
+
 def weight_per_commodity_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weight_per_commodity_flow(_clean(spark, data_dir))
 
@@ -151,6 +156,12 @@ def validate_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(_lines(spark, data_dir))
 
 
+def rejected_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files set aside by ingest, with their invalid-line counts."""
+    _, bad = ingest_lines(_lines(spark, data_dir))
+    return bad
+
+
 def ingest_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir)
 

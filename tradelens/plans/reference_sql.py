@@ -138,6 +138,14 @@ WEIGHT_PER_COMMODITY_FLOW_YEAR_SQL = CLEAN_CTE + """
 SELECT commodity, flow, year, sum(weight_kg) AS total_weight_kg FROM tx
 GROUP BY commodity, flow, year"""
 
+TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + """
+SELECT country_or_area, year,
+       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('export', 're-export')), 0.0) AS export_usd,
+       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('import', 're-import')), 0.0) AS import_usd,
+       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('export', 're-export')), 0.0)
+         - coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('import', 're-import')), 0.0) AS balance_usd
+FROM tx GROUP BY country_or_area, year"""
+
 AVG_TRADE_PER_YEAR_SQL = CLEAN_CTE + f"""
 SELECT year, {MEAN2('trade_usd')} AS avg_trade_usd FROM tx GROUP BY year"""
 
@@ -214,6 +222,9 @@ FROM kinds GROUP BY file_name"""
 
 INGEST_TRADE_FILES_SQL = LINES_CTE + "\nSELECT * FROM tx"
 
+REJECTED_TRADE_FILES_SQL = LINES_CTE + """
+SELECT file_name, count(*) AS n_invalid FROM kinds WHERE kind = 'invalid' GROUP BY file_name"""
+
 _TAB = "chr(9)"
 
 _JOB_LINES = {
@@ -286,7 +297,15 @@ def _over_ingested(sql: str) -> str:
 STREAM_INGEST_TRADE_FILES_SQL = INGEST_TRADE_FILES_SQL
 STREAM_TRANSACTIONS_PER_YEAR_FLOW_SQL = _over_ingested(TRANSACTIONS_PER_YEAR_FLOW_SQL)
 STREAM_COUNTRY_TRANSACTION_COUNT_SQL = _over_ingested(COUNTRY_TRANSACTION_COUNT_SQL)
-STREAM_AVG_TRADE_PER_YEAR_SQL = _over_ingested(AVG_TRADE_PER_YEAR_SQL)
+STREAM_TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + """
+SELECT country_or_area, year,
+       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('export', 're-export')), 0.0) AS export_usd,
+       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('import', 're-import')), 0.0) AS import_usd,
+       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('export', 're-export')), 0.0)
+         - coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('import', 're-import')), 0.0) AS balance_usd
+FROM tx GROUP BY country_or_area, year"""
+
+AVG_TRADE_PER_YEAR_SQL = _over_ingested(AVG_TRADE_PER_YEAR_SQL)
 STREAM_TOP_COMMODITY_PER_FLOW_SQL = _over_ingested(TOP_COMMODITY_PER_FLOW_SQL)
 STREAM_AVG_TRADE_BY_UNIT_YEAR_CATEGORY_SQL = _over_ingested(AVG_TRADE_BY_UNIT_YEAR_CATEGORY_SQL)
 STREAM_WEIGHT_PER_COMMODITY_FLOW_SQL = _over_ingested(WEIGHT_PER_COMMODITY_FLOW_SQL)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators import count_by, matches_ignoring_case, mean_by, sum_by, top_by
+from tradelens.operators.aggregate import exact_sum
 from tradelens.operators.top import top_by_total
 from tradelens.schema import TRADE_COLUMNS
 
@@ -85,6 +86,26 @@ def weight_per_commodity_flow_year(clean: DataFrame) -> DataFrame:
     return sum_by(clean, ["commodity", "flow", "year"], "weight_kg", "total_weight_kg")
 
 
+def trade_balance_per_country_year(clean: DataFrame) -> DataFrame:
+    """Exports, imports and their balance per country and year.
+
+    Exports are the flows ``Export`` and ``Re-Export``, imports ``Import`` and
+    ``Re-Import``, each matched ignoring case without trimming, like every
+    other flow filter; rows of any other flow spelling count in neither. One
+    grouped aggregate with conditional sums, so one shuffle.
+    """
+    flow = F.lower(F.col("flow"))
+    exported = F.when(flow.isin("export", "re-export"), F.col("trade_usd"))
+    imported = F.when(flow.isin("import", "re-import"), F.col("trade_usd"))
+    totals = clean.select(
+        "country_or_area", "year", exported.alias("_export"), imported.alias("_import")
+    ).groupBy("country_or_area", "year").agg(
+        F.coalesce(exact_sum("_export"), F.lit(0.0)).alias("export_usd"),
+        F.coalesce(exact_sum("_import"), F.lit(0.0)).alias("import_usd"),
+    )
+    return totals.withColumn("balance_usd", F.col("export_usd") - F.col("import_usd"))
+
+
 # --- means ------------------------------------------------------------------
 
 
