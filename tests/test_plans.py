@@ -22,8 +22,8 @@ ONE_SHUFFLE = [
     "transactions_per_year_flow",
     "avg_trade_per_year",
     "avg_trade_by_unit_year_category",
-    "top_commodity_per_year_unit",
     "trade_value_per_country_year",
+    "trade_balance_per_country_year",
 ]
 
 
@@ -40,13 +40,16 @@ def test_single_shuffle_and_no_python(spark, clean, name):
     assert "partial" in plan
 
 
-def test_two_stage_report_has_two_shuffles(spark, clean):
+@pytest.mark.parametrize("name", ["top_commodity_per_flow", "top_commodity_per_year_unit"])
+def test_leaders_have_two_shuffles(spark, clean, name):
+    # Totals (or the best row per label) first, by hash; then the pick over those.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(reports.top_commodity_per_flow(clean))
+        plan = _plan(getattr(reports, name)(clean))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert plan.count("HashAggregate") == 2 and plan.count("SortAggregate") == 2, plan
 
 
 def test_column_pruning_and_year_pushdown(spark, clean):

@@ -67,7 +67,7 @@ def _refuse_overlap(input_path: str, outputs: list[str]) -> bool:
 
 
 def _top_flow_lines(totals: DataFrame) -> DataFrame:
-    best = top_by(totals, ["flow"], "commodity", "total_weight_kg")
+    best = top_by(totals, ["flow"], "commodity", "total_weight_kg", one_row_per_label=True)
     return best.select(F.concat("flow", F.lit(TAB), "commodity").alias("line")).orderBy("line")
 
 

@@ -143,7 +143,7 @@ def avg_trade_by_country_flow_unit_year_category(clean: DataFrame) -> DataFrame:
 def top_commodity_per_flow(clean: DataFrame, year: int | None = None) -> DataFrame:
     """Per flow, the commodity with the largest total weight (one year or all)."""
     totals = weight_per_commodity_flow(clean, year)
-    return top_by(totals, ["flow"], "commodity", "total_weight_kg")
+    return top_by(totals, ["flow"], "commodity", "total_weight_kg", one_row_per_label=True)
 
 
 def top_commodity_per_year_unit(clean: DataFrame) -> DataFrame:
@@ -191,5 +191,6 @@ def top_commodity_by_weight_per_year_flow(clean: DataFrame) -> DataFrame:
     """Per year and flow, the commodity with the largest total weight, and the total."""
     totals = weight_per_commodity_flow_year(clean)
     return top_by(
-        totals, ["year", "flow"], "commodity", "total_weight_kg", "total_weight_kg"
+        totals, ["year", "flow"], "commodity", "total_weight_kg", "total_weight_kg",
+        one_row_per_label=True,
     )
