@@ -87,3 +87,12 @@ def test_top_by_matches_brute_force(spark, rows):
         if r[0] not in want or rank(r) < rank(want[r[0]]):
             want[r[0]] = r
     assert got == {k: r[1] for k, r in want.items()}
+
+
+def test_sums_and_means_survive_decimal_overflow(spark):
+    from tradelens.operators import mean_by, sum_by
+
+    # Made-up values whose decimal total passes 38 digits but whose double total is fine.
+    df = spark.createDataFrame([("a", 9e27), ("a", 9e27), ("b", 1.25), ("b", 1.0)], "k string, m double")
+    assert dict(sum_by(df, ["k"], "m", "t").collect()) == {"a": 1.8e28, "b": 2.25}
+    assert dict(mean_by(df, ["k"], "m", "avg").collect()) == {"a": 9e27, "b": 1.13}

@@ -40,7 +40,10 @@ def exact_sum(measure: str) -> Column:
     value = F.col(measure)
     exact = value.try_cast(EXACT_SUM_TYPE)
     inexact = F.count(F.when(value.isNotNull() & exact.isNull(), F.lit(1)))
-    return F.when(inexact > 0, F.sum(value)).otherwise(F.sum(exact).cast("double"))
+    total = F.try_sum(exact)
+    # try_sum is NULL when the decimal total overflows; then the double sum stands.
+    overflow = total.isNull() & (F.count(value) > 0)
+    return F.when((inexact > 0) | overflow, F.sum(value)).otherwise(total.cast("double"))
 
 
 def exact_mean(measure: str, decimals: int = 2) -> Column:
@@ -50,16 +53,18 @@ def exact_mean(measure: str, decimals: int = 2) -> Column:
     so the result is the true mean of the values as written, whatever order
     the partial sums arrive in; a mean that lands exactly on half a cent
     rounds up. A group holding NaN, Infinity or a magnitude beyond the
-    decimal range falls back to the double mean, which is then NaN or
-    Infinity. The buffer is (decimal sum, count, fallback count), all fixed
+    decimal range (or whose decimal total overflows) falls back to the double
+    mean, which is then NaN or Infinity for non-finite values. The buffer is (decimal sum, count, fallback count), all fixed
     width, so Spark keeps a hash aggregate with a partial step.
     """
     value = F.col(measure)
     exact = value.try_cast(EXACT_SUM_TYPE)
     n = F.count(value)
     inexact = F.count(F.when(value.isNotNull() & exact.isNull(), F.lit(1)))
-    return F.when(inexact > 0, F.round(F.avg(value), decimals)).otherwise(
-        F.round(F.sum(exact) / n, decimals).cast("double")
+    total = F.try_sum(exact)
+    overflow = total.isNull() & (n > 0)
+    return F.when((inexact > 0) | overflow, F.round(F.avg(value), decimals)).otherwise(
+        F.round(total / n, decimals).cast("double")
     )
 
 
