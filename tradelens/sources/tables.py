@@ -16,8 +16,8 @@ from tradelens.schema import TRADE_SCHEMA
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, spread over the cluster's cores if it is tiny."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """Read ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as one file with one row group is read by a single task
     however many cores wait. Large tables arrive in many splits and are
     returned unchanged, so at scale this adds no shuffle; the check only
-    plans the scan, it does not run it.
+    plans the scan, it does not run it. Worth it where each row costs real
+    work (parsing landed lines), not for cheap typed rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -42,7 +43,7 @@ def read_trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of landed trade files: file_name, line_no, value, file_time."""
-    df = read_table(spark, data_dir, "trade_lines")
+    df = spread(read_table(spark, data_dir, "trade_lines"))
     return df.select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("bigint"),
@@ -53,7 +54,7 @@ def read_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of saved weight-total shards: file_name, line_no, value."""
-    df = read_table(spark, data_dir, "totals_lines")
+    df = spread(read_table(spark, data_dir, "totals_lines"))
     return df.select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("bigint"),
