@@ -11,10 +11,16 @@ them.
 and listed), stores the typed table partitioned by year in the output folder,
 and produces all seven reports from that stored table.
 
-Command line::
+``run_ingest`` stores the typed table and the set-aside files without any
+report, and ``run_validation`` writes per-file line counts with the exit
+status of a run over them.
 
-    spark-submit -m tradelens.plans.jobs REPORT INPUT OUTPUT
-    spark-submit -m tradelens.plans.jobs nightly INPUT OUTPUT_ROOT
+Command line (``python -m tradelens.plans.jobs`` or ``spark-submit`` of this file)::
+
+    jobs.py REPORT   INPUT OUTPUT
+    jobs.py nightly  INPUT OUTPUT_ROOT
+    jobs.py ingest   INPUT OUTPUT_ROOT
+    jobs.py validate INPUT OUTPUT
 """
 
 from __future__ import annotations
@@ -31,7 +37,14 @@ from pyspark.sql import functions as F
 
 from tradelens.plans import reports
 from tradelens.plans.export import TAB, TEXT_REPORTS, write_lines
-from tradelens.plans.lines import fail_on_invalid, parse_rows, rejected_files, with_kind, INVALID
+from tradelens.plans.lines import (
+    INVALID,
+    fail_on_invalid,
+    parse_rows,
+    rejected_files,
+    validate_files,
+    with_kind,
+)
 from tradelens.plans.totals import export_weight_totals
 from tradelens.operators import top_by
 from tradelens.schema import INGESTED_SCHEMA
@@ -123,30 +136,77 @@ def nightly_layout(output_root: str) -> NightlyOutputs:
     )
 
 
-def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -> NightlyOutputs:
-    """Nightly run over a lines frame (file_name, line_no, value).
+def ingest_to_table(
+    spark: SparkSession, lines: DataFrame, table: str, rejected: str, invalid: str
+) -> DataFrame:
+    """Ingest a lines frame (file_name, line_no, value) into stored tables.
 
-    The lines are split, classified and typed once; that parsed frame is
-    persisted and feeds the set-aside list and the typed table. The table is
-    written partitioned by year and every report reads it back, so the
-    reports cost a pruned columnar scan each and their lineage starts at the
-    stored table.
+    The lines are classified once; that frame is persisted and feeds the
+    set-aside list (``rejected``: file_name, n_invalid), the invalid lines
+    (``invalid``: file_name, line_no, value) and the typed table (``table``,
+    partitioned by year). Each output is replaced on a rerun. Returns the
+    typed table as stored.
     """
-    out = nightly_layout(output_root)
     kinds = with_kind(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = rejected_files(kinds)
-        bad.write.mode("overwrite").parquet(out.rejected_files)
-        bad = spark.read.parquet(out.rejected_files)
+        rejected_files(kinds).write.mode("overwrite").parquet(rejected)
+        bad = spark.read.parquet(rejected)
         kinds.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
             "overwrite"
-        ).parquet(out.invalid_lines)
+        ).parquet(invalid)
         rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
-        rows.write.mode("overwrite").partitionBy("year").parquet(out.table)
+        rows.write.mode("overwrite").partitionBy("year").parquet(table)
     finally:
         kinds.unpersist()
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(*INGESTED_SCHEMA.fieldNames())
+
+
+def run_ingest(spark: SparkSession, input_path: str, output_root: str) -> int:
+    """Ingest the files below ``input_path`` into ``<output_root>/{trade_table,rejected_files,invalid_lines}``.
+
+    Files with an invalid line are set aside and listed, not fatal; the
+    status is 0 unless the output overlaps the input.
+    """
+    if _refuse_overlap(input_path, [output_root]):
+        return 1
+    out = nightly_layout(output_root)
+    ingest_to_table(
+        spark, read_landed_lines(spark, input_path), out.table, out.rejected_files, out.invalid_lines
+    )
+    n_rejected = spark.read.parquet(out.rejected_files).count()
+    if n_rejected:
+        log.warning("%d file(s) held invalid lines and were set aside; see %s", n_rejected, out.rejected_files)
+    return 0
+
+
+def run_validation(spark: SparkSession, input_path: str, output_path: str) -> int:
+    """Per-file line counts and status for the files below ``input_path``.
+
+    Writes the validation table (file_name, n_lines, n_data, n_subtotal,
+    n_invalid, status) as Parquet and returns 1 when any file holds an
+    invalid line, the status a single run over all of them would give.
+    """
+    if _refuse_overlap(input_path, [output_path]):
+        return 1
+    validate_files(read_landed_lines(spark, input_path, with_line_numbers=False)).write.mode(
+        "overwrite"
+    ).parquet(output_path)
+    failing = spark.read.parquet(output_path).where(F.col("status") != 0).count()
+    if failing:
+        log.error("%d file(s) hold invalid lines; see %s", failing, output_path)
+    return 1 if failing else 0
 
-    table = spark.read.schema(INGESTED_SCHEMA).parquet(out.table)
+
+def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -> NightlyOutputs:
+    """Nightly run over a lines frame (file_name, line_no, value).
+
+    Ingest (see :func:`ingest_to_table`) parses the lines once and stores the
+    typed table partitioned by year; every report reads that table back, so
+    the reports cost a pruned columnar scan each and their lineage starts at
+    the stored table.
+    """
+    out = nightly_layout(output_root)
+    table = ingest_to_table(spark, lines, out.table, out.rejected_files, out.invalid_lines)
 
     def produce(name: str) -> None:
         if name == "top_commodity_flow":
@@ -194,6 +254,10 @@ def main(argv: list[str]) -> int:
     spark = build_session(f"tradelens-{job}")
     if job == "nightly":
         return run_nightly(spark, input_path, output_path)
+    if job == "ingest":
+        return run_ingest(spark, input_path, output_path)
+    if job == "validate":
+        return run_validation(spark, input_path, output_path)
     return run_report(spark, job, input_path, output_path)
 
 
