@@ -44,7 +44,7 @@ JVM_DOUBLE_PATTERN = r"\A" + JVM_DOUBLE_BODY + r"\z"
 def split_fields(value: Column, sep: str = ";") -> Column:
     """Split a line on ``sep`` without quoting and drop trailing empty fields.
 
-    This is the JVM ``String.split`` contract: inner and leading empty fields
+    This is how the JVM's ``String.split`` behaves: inner and leading empty fields
     stay, trailing ones vanish, so a line whose last field is empty has one
     field fewer.
     """

@@ -1,7 +1,7 @@
 """Batch jobs: landed trade files in, text reports out.
 
-``run_report`` is one report over one input folder, with the contract of a
-classic single-report run: any malformed line anywhere fails the run with exit
+``run_report`` is one report over one input folder, with all-or-nothing
+behaviour: any malformed line anywhere fails the run with exit
 status 1 and no report; a rerun replaces the previous output; an output path
 that overlaps the input is refused. The two-stage top-commodity-per-flow
 report also saves its weight totals at ``<output>_intermediate`` and keeps

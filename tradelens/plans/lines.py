@@ -12,7 +12,7 @@ A line is decided in this order:
 ``data``      every other line.
 
 A file is ingested as a unit, as a separate run over it would be: one invalid
-line sets the whole file aside. The per-file verdict is a grouped aggregate
+line sets the whole file aside. The per-file decision is a grouped aggregate
 over file names (partial before the shuffle, so a huge file costs one row per
 task), and the data lines meet the set-aside files in a left anti join.
 Adaptive execution broadcasts the set-aside list when it is small and
@@ -146,7 +146,7 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fail_on_invalid(lines: DataFrame) -> DataFrame:
     """Typed rows of all data lines; the job fails at the first invalid line.
 
-    This is the contract of a single report run over a folder: any malformed
+    This is how a single report run over a folder behaves: any malformed
     line anywhere aborts it, even one in a column no report reads. The check
     lives inside the ``kind`` value itself (an invalid line's kind is an
     error), so every later filter on ``kind`` has to evaluate it; a separate
