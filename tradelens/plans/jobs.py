@@ -50,6 +50,7 @@ from tradelens.operators import top_by
 from tradelens.schema import INGESTED_SCHEMA
 from tradelens.session import work_root
 from tradelens.sources import read_landed_lines
+from tradelens.sources.landed import attach_line_numbers, read_tagged_lines
 
 log = logging.getLogger(__name__)
 
@@ -137,28 +138,52 @@ def nightly_layout(output_root: str) -> NightlyOutputs:
 
 
 def ingest_to_table(
-    spark: SparkSession, lines: DataFrame, table: str, rejected: str, invalid: str
+    spark: SparkSession, kinds: DataFrame, table: str, rejected: str, invalid: str
 ) -> DataFrame:
-    """Ingest a lines frame (file_name, line_no, value) into stored tables.
+    """Store classified lines (file_name, line_no, value, kind) as ingest outputs.
 
-    The lines are classified once; that frame is persisted and feeds the
-    set-aside list (``rejected``: file_name, n_invalid), the invalid lines
-    (``invalid``: file_name, line_no, value) and the typed table (``table``,
-    partitioned by year). Each output is replaced on a rerun. Returns the
-    typed table as stored.
+    Writes the set-aside list (``rejected``: file_name, n_invalid), the
+    invalid lines (``invalid``: file_name, line_no, value) and the typed table
+    (``table``, partitioned by year), each replaced on a rerun, and returns
+    the typed table as stored. ``kinds`` is read three times; callers persist
+    it (see :func:`ingest_lines_to_table`, :func:`ingest_folder_to_table`).
     """
+    rejected_files(kinds).write.mode("overwrite").parquet(rejected)
+    bad = spark.read.parquet(rejected)
+    kinds.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
+        "overwrite"
+    ).parquet(invalid)
+    rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
+    rows.write.mode("overwrite").partitionBy("year").parquet(table)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(*INGESTED_SCHEMA.fieldNames())
+
+
+def ingest_lines_to_table(
+    spark: SparkSession, lines: DataFrame, table: str, rejected: str, invalid: str
+) -> DataFrame:
+    """:func:`ingest_to_table` for a lines frame (file_name, line_no, value), parsed once."""
     kinds = with_kind(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_files(kinds).write.mode("overwrite").parquet(rejected)
-        bad = spark.read.parquet(rejected)
-        kinds.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
-            "overwrite"
-        ).parquet(invalid)
-        rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
-        rows.write.mode("overwrite").partitionBy("year").parquet(table)
+        return ingest_to_table(spark, kinds, table, rejected, invalid)
     finally:
         kinds.unpersist()
-    return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(*INGESTED_SCHEMA.fieldNames())
+
+
+def ingest_folder_to_table(
+    spark: SparkSession, root: str, table: str, rejected: str, invalid: str
+) -> DataFrame:
+    """:func:`ingest_to_table` for the files below ``root``, read and parsed once.
+
+    The lines are tagged with their block position, classified and persisted
+    before line numbers are attached, so numbering reads the persisted lines
+    rather than the text again.
+    """
+    tagged = with_kind(read_tagged_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kinds = attach_line_numbers(tagged, root, keep=["value", "kind"])
+        return ingest_to_table(spark, kinds, table, rejected, invalid)
+    finally:
+        tagged.unpersist()
 
 
 def run_ingest(spark: SparkSession, input_path: str, output_root: str) -> int:
@@ -170,9 +195,7 @@ def run_ingest(spark: SparkSession, input_path: str, output_root: str) -> int:
     if _refuse_overlap(input_path, [output_root]):
         return 1
     out = nightly_layout(output_root)
-    ingest_to_table(
-        spark, read_landed_lines(spark, input_path), out.table, out.rejected_files, out.invalid_lines
-    )
+    ingest_folder_to_table(spark, input_path, out.table, out.rejected_files, out.invalid_lines)
     n_rejected = spark.read.parquet(out.rejected_files).count()
     if n_rejected:
         log.warning("%d file(s) held invalid lines and were set aside; see %s", n_rejected, out.rejected_files)
@@ -198,15 +221,29 @@ def run_validation(spark: SparkSession, input_path: str, output_path: str) -> in
 
 
 def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -> NightlyOutputs:
-    """Nightly run over a lines frame (file_name, line_no, value).
+    """Nightly run over a lines frame (file_name, line_no, value)."""
+    out = nightly_layout(output_root)
+    ingest_lines_to_table(spark, lines, out.table, out.rejected_files, out.invalid_lines)
+    write_nightly_reports(spark, out)
+    return out
 
-    Ingest (see :func:`ingest_to_table`) parses the lines once and stores the
-    typed table partitioned by year; every report reads that table back, so
-    the reports cost a pruned columnar scan each and their lineage starts at
-    the stored table.
-    """
+
+def run_nightly_folder(spark: SparkSession, root: str, output_root: str) -> NightlyOutputs:
+    """Nightly run over the files below ``root``."""
     out = nightly_layout(output_root)
-    table = ingest_to_table(spark, lines, out.table, out.rejected_files, out.invalid_lines)
+    ingest_folder_to_table(spark, root, out.table, out.rejected_files, out.invalid_lines)
+    write_nightly_reports(spark, out)
+    return out
+
+
+def write_nightly_reports(spark: SparkSession, out: NightlyOutputs) -> None:
+    """All seven reports from the stored typed table.
+
+    Ingest parsed the lines once and stored the typed table partitioned by
+    year; every report reads that table back, so each costs a pruned
+    columnar scan and its lineage starts at the stored table.
+    """
+    table = spark.read.schema(INGESTED_SCHEMA).parquet(out.table)
 
     def produce(name: str) -> None:
         if name == "top_commodity_flow":
@@ -221,14 +258,13 @@ def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -
     with ThreadPoolExecutor(max_workers=len(TEXT_REPORTS)) as pool:
         for done in [pool.submit(produce, name) for name in TEXT_REPORTS]:
             done.result()
-    return out
 
 
 def run_nightly(spark: SparkSession, input_path: str, output_root: str) -> int:
     """Nightly run over the files below ``input_path``; returns the exit status."""
     if _refuse_overlap(input_path, [output_root]):
         return 1
-    run_nightly_lines(spark, read_landed_lines(spark, input_path), output_root)
+    run_nightly_folder(spark, input_path, output_root)
     return 0
 
 
