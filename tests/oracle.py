@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -16,7 +17,14 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)
-    return list(rel.columns), rel.fetchall()
+    return list(rel.columns), [tuple(_naive(v) for v in row) for row in rel.fetchall()]
+
+
+def _naive(v):
+    """Timestamps as naive UTC, the way Spark hands them to Python in a UTC process."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
 
 
 def _norm(v):

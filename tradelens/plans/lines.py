@@ -163,3 +163,24 @@ def fail_on_invalid(lines: DataFrame) -> DataFrame:
         ),
     )
     return parse_rows(checked)
+
+
+def landing_delay(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per ingested file: the years it reports, when it landed, and how late.
+
+    ``rows`` are ingested rows (file_name, year, ...), ``lines`` the landed
+    lines with their ``file_time``. delay_years is the landing year minus the
+    latest reported year, so a restatement landing in 2020 for 2014 shows 6.
+    Both sides are reduced to one row per file before they meet.
+    """
+    years = rows.groupBy("file_name").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    landed = lines.groupBy("file_name").agg(F.min("file_time").alias("file_time"))
+    return years.join(landed, "file_name").select(
+        "file_name",
+        "first_year",
+        "last_year",
+        "file_time",
+        (F.year("file_time") - F.col("last_year")).alias("delay_years"),
+    )

@@ -18,7 +18,13 @@ from tradelens.operators import clean_records
 from tradelens.plans import reports
 from tradelens.plans.export import TEXT_REPORTS
 from tradelens.plans.jobs import read_nightly_reports, run_nightly_lines
-from tradelens.plans.lines import classify_lines, ingest_lines, invalid_lines, validate_files
+from tradelens.plans.lines import (
+    classify_lines,
+    ingest_lines,
+    invalid_lines,
+    landing_delay,
+    validate_files,
+)
 from tradelens.plans.totals import (
     export_weight_totals as _export_totals,
     parse_totals_lines,
@@ -162,6 +168,13 @@ def rejected_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
+def landing_delay_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingested file: reported years, landing time and delay in years."""
+    lines = read_trade_lines(spark, data_dir)
+    rows, _ = ingest_lines(lines.select("file_name", "line_no", "value"))
+    return landing_delay(rows, lines)
+
+
 def ingest_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir)
 

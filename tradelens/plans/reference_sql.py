@@ -222,6 +222,13 @@ FROM kinds GROUP BY file_name"""
 
 INGEST_TRADE_FILES_SQL = LINES_CTE + "\nSELECT * FROM tx"
 
+LANDING_DELAY_PER_FILE_SQL = LINES_CTE + """
+SELECT y.file_name, y.first_year, y.last_year, timezone('UTC', l.file_time) AS file_time,
+       CAST(year(l.file_time) - y.last_year AS INTEGER) AS delay_years
+FROM (SELECT file_name, min(year) AS first_year, max(year) AS last_year FROM tx GROUP BY file_name) y
+JOIN (SELECT file_name, min(file_time) AS file_time FROM trade_lines GROUP BY file_name) l
+  ON y.file_name = l.file_name"""
+
 REJECTED_TRADE_FILES_SQL = LINES_CTE + """
 SELECT file_name, count(*) AS n_invalid FROM kinds WHERE kind = 'invalid' GROUP BY file_name"""
 
