@@ -3,7 +3,8 @@
 Reports are plain DataFrame plans, so they run under any session. The settings
 below are the ones the plans are designed around: adaptive execution (to
 coalesce small shuffles, split skewed partitions and turn joins whose
-materialised side turns out small into broadcast joins) and UTC session time.
+materialised side turns out small into broadcast joins), UTC session time, and
+no web UI for batch and scheduled runs.
 On a cluster they are passed with ``spark-submit --conf``; :func:`build_session`
 only fills in what is missing.
 """
@@ -30,12 +31,13 @@ def build_session(app_name: str = "tradelens", conf: dict | None = None) -> Spar
     Settings given in ``conf`` win; the recommended ones are set only where
     the launcher left them unset.
     """
+    settings = {"spark.ui.enabled": RECOMMENDED_CONF["spark.ui.enabled"], **(conf or {})}
     builder = SparkSession.builder.appName(app_name)
-    for key, value in (conf or {}).items():
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.ui.enabled":
+        if key in settings:
             continue
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
