@@ -85,3 +85,21 @@ def test_file_with_invalid_line_is_set_aside_whole(spark):
 def test_empty_input_gives_no_rows(spark):
     rows, _ = ingest_lines(lines_frame(spark, [HEADER]))
     assert rows.count() == 0
+
+
+def test_case_spellings_match_lower():
+    from tradelens.operators.clean import case_spellings
+
+    got = case_spellings("Brazil")
+    assert len(got) == 64 and "BrAzIl" in got and "Brazil " not in got
+    assert all(s.lower() == "brazil" for s in got)
+    assert "Kiwi" in case_spellings("kiwi")
+    assert case_spellings("Côte") is None and case_spellings("Re-Export-Import") is None
+
+
+def test_case_insensitive_filter_reaches_the_scan(spark, data_root):
+    from tradelens.plans import queries
+
+    df = queries.avg_trade_by_unit_year_category(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(country_or_area, [BRAZIL" in plan

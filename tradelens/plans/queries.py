@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators import clean_records
+from tradelens.operators.clean import prefilter_ignoring_case
 from tradelens.plans import reports
 from tradelens.plans.export import TEXT_REPORTS
 from tradelens.plans.jobs import read_nightly_reports, run_nightly_lines
@@ -35,8 +36,15 @@ from tradelens.session import new_work_dir
 from tradelens.sources import read_totals_lines, read_trade_lines, read_trade_records
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_records(read_trade_records(spark, data_dir))
+def _clean(spark: SparkSession, data_dir: str, matching: dict[str, str] | None = None) -> DataFrame:
+    raw = read_trade_records(spark, data_dir)
+    if matching:
+        raw = prefilter_ignoring_case(raw, matching)
+    return clean_records(raw)
+
+
+BRAZIL = {"country_or_area": "Brazil"}
+BRAZIL_EXPORTS = {"country_or_area": "Brazil", "flow": "Export"}
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +66,12 @@ def clean_trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brazil_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brazil's export rows, country and flow matched ignoring case."""
-    return reports.country_flow_rows(_clean(spark, data_dir), "Brazil", "Export")
+    return reports.country_flow_rows(_clean(spark, data_dir, BRAZIL_EXPORTS), "Brazil", "Export")
 
 
 def country_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brazil's rows counted per spelling."""
-    return reports.country_transaction_count(_clean(spark, data_dir), "Brazil")
+    return reports.country_transaction_count(_clean(spark, data_dir, BRAZIL), "Brazil")
 
 
 def transactions_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +116,9 @@ def avg_trade_per_year_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_trade_by_unit_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_trade_by_unit_year_category(_clean(spark, data_dir), "Brazil", "Export")
+    return reports.avg_trade_by_unit_year_category(
+        _clean(spark, data_dir, BRAZIL_EXPORTS), "Brazil", "Export"
+    )
 
 
 def avg_trade_by_country_flow_unit_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
