@@ -154,7 +154,11 @@ def ingest_to_table(
         "overwrite"
     ).parquet(invalid)
     rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
-    rows.write.mode("overwrite").partitionBy("year").parquet(table)
+    # Within each task, rows go out by year and then country, so row groups
+    # carry tight country statistics and country filters skip most of them.
+    rows.sortWithinPartitions("year", "country_or_area").write.mode("overwrite").partitionBy(
+        "year"
+    ).parquet(table)
     return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(*INGESTED_SCHEMA.fieldNames())
 
 
