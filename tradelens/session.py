@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Let Parquet test every spelling of a case-insensitive parameter exactly.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "64",
     "spark.ui.enabled": "false",
 }
 
