@@ -45,15 +45,21 @@ WELL_FORMED_LINE = (
 
 
 def _part(value: Column, n: int) -> Column:
-    return F.split_part(value, F.lit(";"), F.lit(n))
+    """The ``n``-th (1-based) ``;`` field of a line with at least ``n`` fields.
+
+    Two ``substring_index`` calls scan only up to the field, which measured
+    about twice as fast as ``split_part`` on whole lines.
+    """
+    return F.substring_index(F.substring_index(value, ";", n), ";", -1)
 
 
 def line_kind(value: Column) -> Column:
     """The kind of a line, from its text alone.
 
     One regular expression checks the shape of the whole line; the year's
-    32-bit range and the subtotal code are read with ``split_part``. The
-    expression stays small enough for whole-stage code generation.
+    32-bit range and the subtotal code are read from their fields once the
+    shape is known to be right. The expression stays small enough for
+    whole-stage code generation.
     """
     well_formed = value.rlike(WELL_FORMED_LINE) & _part(value, 2).try_cast("int").isNotNull()
     return (
