@@ -41,7 +41,6 @@ from tradelens.plans.lines import (
     INVALID,
     fail_on_invalid,
     parse_rows,
-    rejected_files,
     validate_files,
     with_kind,
 )
@@ -142,17 +141,21 @@ def ingest_to_table(
 ) -> DataFrame:
     """Store classified lines (file_name, line_no, value, kind) as ingest outputs.
 
-    Writes the set-aside list (``rejected``: file_name, n_invalid), the
-    invalid lines (``invalid``: file_name, line_no, value) and the typed table
-    (``table``, partitioned by year), each replaced on a rerun, and returns
-    the typed table as stored. ``kinds`` is read three times; callers persist
-    it (see :func:`ingest_lines_to_table`, :func:`ingest_folder_to_table`).
+    First the invalid lines are written (``invalid``: file_name, line_no,
+    value); the set-aside list (``rejected``: file_name, n_invalid) is an
+    aggregate of that small stored table; then the data lines of the other
+    files are typed and written (``table``, partitioned by year). Each output
+    is replaced on a rerun. ``kinds`` is evaluated twice: a columnar lines
+    table is simply read again, landed text is persisted by the caller.
+    Returns the typed table as stored.
     """
-    rejected_files(kinds).write.mode("overwrite").parquet(rejected)
-    bad = spark.read.parquet(rejected)
     kinds.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
         "overwrite"
     ).parquet(invalid)
+    spark.read.parquet(invalid).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_invalid")
+    ).write.mode("overwrite").parquet(rejected)
+    bad = spark.read.parquet(rejected)
     rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
     # Within each task, rows go out by year and then country, so row groups
     # carry tight country statistics and country filters skip most of them.
@@ -165,12 +168,12 @@ def ingest_to_table(
 def ingest_lines_to_table(
     spark: SparkSession, lines: DataFrame, table: str, rejected: str, invalid: str
 ) -> DataFrame:
-    """:func:`ingest_to_table` for a lines frame (file_name, line_no, value), parsed once."""
-    kinds = with_kind(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return ingest_to_table(spark, kinds, table, rejected, invalid)
-    finally:
-        kinds.unpersist()
+    """:func:`ingest_to_table` for a lines frame (file_name, line_no, value).
+
+    The lines are classified in two passes rather than cached: re-reading a
+    columnar lines table costs less than holding all of it.
+    """
+    return ingest_to_table(spark, with_kind(lines), table, rejected, invalid)
 
 
 def ingest_folder_to_table(
@@ -179,8 +182,8 @@ def ingest_folder_to_table(
     """:func:`ingest_to_table` for the files below ``root``, read and parsed once.
 
     The lines are tagged with their block position, classified and persisted
-    before line numbers are attached, so numbering reads the persisted lines
-    rather than the text again.
+    before line numbers are attached, so numbering and both passes read the
+    persisted lines rather than the text again.
     """
     tagged = with_kind(read_tagged_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
