@@ -171,12 +171,19 @@ def fail_on_invalid(lines: DataFrame) -> DataFrame:
     return parse_rows(checked)
 
 
+def _utc_year(ts: Column) -> Column:
+    """Calendar year of an instant in UTC, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.year(wall)
+
+
 def landing_delay(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Per ingested file: the years it reports, when it landed, and how late.
 
     ``rows`` are ingested rows (file_name, year, ...), ``lines`` the landed
     lines with their ``file_time``. delay_years is the landing year minus the
-    latest reported year, so a restatement landing in 2020 for 2014 shows 6.
+    latest reported year (landing year taken in UTC), so a restatement
+    landing in 2020 for 2014 shows 6.
     Both sides are reduced to one row per file before they meet.
     """
     years = rows.groupBy("file_name").agg(
@@ -188,5 +195,5 @@ def landing_delay(rows: DataFrame, lines: DataFrame) -> DataFrame:
         "first_year",
         "last_year",
         "file_time",
-        (F.year("file_time") - F.col("last_year")).alias("delay_years"),
+        (_utc_year(F.col("file_time")) - F.col("last_year")).alias("delay_years"),
     )
