@@ -39,6 +39,37 @@ def TEXT2(x: str) -> str:
     )
 
 
+def EXACT_SUM(x: str) -> str:
+    """Aggregate: the sum of doubles as written (decimal), rounded to a double once."""
+    dec = f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10))"
+    return (
+        f"(CASE WHEN bool_or(isnan({x}) OR isinf({x})) THEN sum({x}) "
+        f"ELSE CAST(CAST(sum({dec}) AS VARCHAR) AS DOUBLE) END)"
+    )
+
+
+def JVM_TEXT(t: str) -> str:
+    """The JVM's shortest double text: plain in [1e-3, 1e7), else d.dddE<exp>."""
+    s = f"CAST(abs({t}) AS VARCHAR)"
+    mantissa = f"split_part({s}, 'e', 1)"
+    exp = f"(CASE WHEN contains({s}, 'e') THEN CAST(split_part({s}, 'e', 2) AS INTEGER) ELSE 0 END)"
+    whole = f"split_part({mantissa}, '.', 1)"
+    digits = f"({whole} || split_part({mantissa}, '.', 2))"
+    leading = f"(length({digits}) - length(ltrim({digits}, '0')))"
+    sci_exp = f"({exp} + length({whole}) - 1 - {leading})"
+    sig = f"rtrim(ltrim({digits}, '0'), '0')"
+    sci = (
+        f"substr({sig}, 1, 1) || '.' || (CASE WHEN length({sig}) > 1 THEN substr({sig}, 2) ELSE '0' END)"
+        f" || 'E' || CAST({sci_exp} AS VARCHAR)"
+    )
+    return (
+        f"(CASE WHEN isnan({t}) THEN 'NaN' WHEN isinf({t}) AND {t} > 0 THEN 'Infinity' "
+        f"WHEN isinf({t}) THEN '-Infinity' WHEN {t} = 0 THEN '0.0' "
+        f"WHEN abs({t}) >= 0.001 AND abs({t}) < 10000000 THEN CAST({t} AS VARCHAR) "
+        f"ELSE (CASE WHEN {t} < 0 THEN '-' ELSE '' END) || {sci} END)"
+    )
+
+
 def ARGMAX(keys: str, label: str, measure: str, source: str, extra: str = "") -> str:
     """One row per group of ``keys``: the label with the largest measure (NaN lowest)."""
     return f"""
@@ -288,6 +319,11 @@ TOP_COMMODITY_FROM_TOTALS_SQL = _TOTALS_CTE + ARGMAX(
     "flow", "commodity", "total_weight_kg", "valid"
 )
 
+EXPORT_WEIGHT_TOTALS_SQL = CLEAN_CTE + f"""
+SELECT commodity || chr(9) || flow || chr(9) || {JVM_TEXT('t')} AS line FROM (
+  SELECT commodity, flow, {EXACT_SUM('weight_kg')} AS t FROM tx GROUP BY commodity, flow)
+WHERE NOT contains(commodity, chr(9)) AND NOT contains(flow, chr(9))"""
+
 WEIGHT_TOTALS_ROUND_TRIP_SQL = CLEAN_CTE + f"""
 SELECT commodity, flow, sum(weight_kg) AS total_weight_kg FROM tx
 WHERE NOT contains(commodity, {_TAB}) AND NOT contains(flow, {_TAB})
