@@ -33,7 +33,7 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return round(v, 6)
+        return float(f"{v:.9g}")
     return v
 
 

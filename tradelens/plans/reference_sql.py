@@ -158,24 +158,23 @@ SELECT year, flow, count(*) AS n FROM tx GROUP BY year, flow"""
 TRANSACTIONS_PER_COUNTRY_YEAR_FLOW_SQL = CLEAN_CTE + """
 SELECT country_or_area, year, flow, count(*) AS n FROM tx GROUP BY country_or_area, year, flow"""
 
-TRADE_VALUE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + """
-SELECT country_or_area, year, sum(trade_usd) AS total_trade_usd FROM tx
+TRADE_VALUE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + f"""
+SELECT country_or_area, year, {EXACT_SUM('trade_usd')} AS total_trade_usd FROM tx
 GROUP BY country_or_area, year"""
 
-WEIGHT_PER_COMMODITY_FLOW_SQL = CLEAN_CTE + """
-SELECT commodity, flow, sum(weight_kg) AS total_weight_kg FROM tx GROUP BY commodity, flow"""
+WEIGHT_PER_COMMODITY_FLOW_SQL = CLEAN_CTE + f"""
+SELECT commodity, flow, {EXACT_SUM('weight_kg')} AS total_weight_kg FROM tx GROUP BY commodity, flow"""
 
-WEIGHT_PER_COMMODITY_FLOW_YEAR_SQL = CLEAN_CTE + """
-SELECT commodity, flow, year, sum(weight_kg) AS total_weight_kg FROM tx
+WEIGHT_PER_COMMODITY_FLOW_YEAR_SQL = CLEAN_CTE + f"""
+SELECT commodity, flow, year, {EXACT_SUM('weight_kg')} AS total_weight_kg FROM tx
 GROUP BY commodity, flow, year"""
 
-TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + """
-SELECT country_or_area, year,
-       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('export', 're-export')), 0.0) AS export_usd,
-       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('import', 're-import')), 0.0) AS import_usd,
-       coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('export', 're-export')), 0.0)
-         - coalesce(sum(trade_usd) FILTER (WHERE lower(flow) IN ('import', 're-import')), 0.0) AS balance_usd
-FROM tx GROUP BY country_or_area, year"""
+TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + f"""
+SELECT country_or_area, year, export_usd, import_usd, export_usd - import_usd AS balance_usd FROM (
+  SELECT country_or_area, year,
+         coalesce({EXACT_SUM("CASE WHEN lower(flow) IN ('export', 're-export') THEN trade_usd END")}, 0.0) AS export_usd,
+         coalesce({EXACT_SUM("CASE WHEN lower(flow) IN ('import', 're-import') THEN trade_usd END")}, 0.0) AS import_usd
+  FROM tx GROUP BY country_or_area, year)"""
 
 AVG_TRADE_PER_YEAR_SQL = CLEAN_CTE + f"""
 SELECT year, {MEAN2('trade_usd')} AS avg_trade_usd FROM tx GROUP BY year"""
@@ -193,9 +192,9 @@ SELECT country_or_area, flow, quantity_name, year, category,
        {MEAN2('trade_usd')} AS avg_trade_usd
 FROM tx GROUP BY country_or_area, flow, quantity_name, year, category"""
 
-_WEIGHT_TOTALS = "(SELECT commodity, flow, sum(weight_kg) AS t FROM tx GROUP BY commodity, flow)"
+_WEIGHT_TOTALS = f"(SELECT commodity, flow, {EXACT_SUM('weight_kg')} AS t FROM tx GROUP BY commodity, flow)"
 _WEIGHT_TOTALS_2016 = (
-    "(SELECT commodity, flow, sum(weight_kg) AS t FROM tx WHERE year = 2016 GROUP BY commodity, flow)"
+    f"(SELECT commodity, flow, {EXACT_SUM('weight_kg')} AS t FROM tx WHERE year = 2016 GROUP BY commodity, flow)"
 )
 
 TOP_COMMODITY_PER_FLOW_SQL = CLEAN_CTE + ARGMAX("flow", "commodity", "t", _WEIGHT_TOTALS)
@@ -212,27 +211,27 @@ TOP_TRADE_ROW_COMMODITY_PER_YEAR_SQL = CLEAN_CTE + ARGMAX(
 
 TOP_COMMODITY_BY_VALUE_PER_FLOW_SQL = CLEAN_CTE + ARGMAX(
     "flow", "commodity", "t",
-    "(SELECT commodity, flow, sum(trade_usd) AS t FROM tx GROUP BY commodity, flow)",
+    f"(SELECT commodity, flow, {EXACT_SUM('trade_usd')} AS t FROM tx GROUP BY commodity, flow)",
     ", t AS total_trade_usd",
 )
 
 TOP_COMMODITY_BY_VALUE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + ARGMAX(
     "country_or_area, year", "commodity", "t",
-    "(SELECT country_or_area, year, commodity, sum(trade_usd) AS t FROM tx "
+    f"(SELECT country_or_area, year, commodity, {EXACT_SUM('trade_usd')} AS t FROM tx "
     "GROUP BY country_or_area, year, commodity)",
     ", t AS total_trade_usd",
 )
 
 TOP_COUNTRY_BY_VALUE_PER_YEAR_FLOW_SQL = CLEAN_CTE + ARGMAX(
     "year, flow", "country_or_area", "t",
-    "(SELECT year, flow, country_or_area, sum(trade_usd) AS t FROM tx "
+    f"(SELECT year, flow, country_or_area, {EXACT_SUM('trade_usd')} AS t FROM tx "
     "GROUP BY year, flow, country_or_area)",
     ", t AS total_trade_usd",
 )
 
 TOP_COMMODITY_BY_WEIGHT_PER_YEAR_FLOW_SQL = CLEAN_CTE + ARGMAX(
     "year, flow", "commodity", "t",
-    "(SELECT year, flow, commodity, sum(weight_kg) AS t FROM tx GROUP BY year, flow, commodity)",
+    f"(SELECT year, flow, commodity, {EXACT_SUM('weight_kg')} AS t FROM tx GROUP BY year, flow, commodity)",
     ", t AS total_weight_kg",
 )
 
@@ -325,7 +324,7 @@ SELECT commodity || chr(9) || flow || chr(9) || {JVM_TEXT('t')} AS line FROM (
 WHERE NOT contains(commodity, chr(9)) AND NOT contains(flow, chr(9))"""
 
 WEIGHT_TOTALS_ROUND_TRIP_SQL = CLEAN_CTE + f"""
-SELECT commodity, flow, sum(weight_kg) AS total_weight_kg FROM tx
+SELECT commodity, flow, {EXACT_SUM('weight_kg')} AS total_weight_kg FROM tx
 WHERE NOT contains(commodity, {_TAB}) AND NOT contains(flow, {_TAB})
 GROUP BY commodity, flow"""
 
