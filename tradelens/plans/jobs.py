@@ -12,8 +12,9 @@ and listed), stores the typed table partitioned by year in the output folder,
 and produces all seven reports from that stored table.
 
 ``run_ingest`` stores the typed table and the set-aside files without any
-report, and ``run_validation`` writes per-file line counts with the exit
-status of a run over them.
+report, ``run_validation`` writes per-file line counts with the exit status
+of a run over them, and ``run_top_from_totals`` runs the second stage of the
+two-stage report alone, from a saved weight-totals folder.
 
 Command line (``python -m tradelens.plans.jobs`` or ``spark-submit`` of this file)::
 
@@ -21,6 +22,7 @@ Command line (``python -m tradelens.plans.jobs`` or ``spark-submit`` of this fil
     jobs.py nightly  INPUT OUTPUT_ROOT
     jobs.py ingest   INPUT OUTPUT_ROOT
     jobs.py validate INPUT OUTPUT
+    jobs.py top_from_totals STAGE OUTPUT
 """
 
 from __future__ import annotations
@@ -44,7 +46,11 @@ from tradelens.plans.lines import (
     validate_files,
     with_kind,
 )
-from tradelens.plans.totals import export_weight_totals
+from tradelens.plans.totals import (
+    export_weight_totals,
+    read_weight_totals,
+    top_commodity_from_totals,
+)
 from tradelens.operators import top_by
 from tradelens.schema import INGESTED_SCHEMA
 from tradelens.session import work_root
@@ -227,6 +233,33 @@ def run_validation(spark: SparkSession, input_path: str, output_path: str) -> in
     return 1 if failing else 0
 
 
+def run_top_from_totals(spark: SparkSession, stage_path: str, output_path: str) -> int:
+    """Second stage alone: saved weight totals in, per-flow leader lines out.
+
+    Each valid stage line competes on its own; lines that do not read as
+    ``commodity<TAB>flow<TAB>total`` are set aside in ``<output>_invalid``
+    (file_name, line_no, value) and counted in the log rather than failing
+    the run. Returns 1 only when the output overlaps the stage folder or the
+    stage cannot be read.
+    """
+    invalid_path = output_path.rstrip("/") + "_invalid"
+    if _refuse_overlap(stage_path, [output_path, invalid_path]):
+        return 1
+    try:
+        totals, invalid = read_weight_totals(spark, stage_path)
+        invalid.write.mode("overwrite").parquet(invalid_path)
+        best = top_commodity_from_totals(totals)
+        lines = best.select(F.concat("flow", F.lit(TAB), "commodity").alias("line")).orderBy("line")
+        write_lines(lines, output_path)
+    except Exception as err:  # the run fails as a whole, whatever the cause
+        log.error("second stage over %s failed: %s", stage_path, _first_line(err))
+        return 1
+    n_invalid = spark.read.parquet(invalid_path).count()
+    if n_invalid:
+        log.warning("%d stage line(s) could not be read; see %s", n_invalid, invalid_path)
+    return 0
+
+
 def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -> NightlyOutputs:
     """Nightly run over a lines frame (file_name, line_no, value)."""
     out = nightly_layout(output_root)
@@ -301,6 +334,8 @@ def main(argv: list[str]) -> int:
         return run_ingest(spark, input_path, output_path)
     if job == "validate":
         return run_validation(spark, input_path, output_path)
+    if job == "top_from_totals":
+        return run_top_from_totals(spark, input_path, output_path)
     return run_report(spark, job, input_path, output_path)
 
 
