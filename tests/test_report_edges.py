@@ -68,3 +68,11 @@ def test_two_decimals_text_special_values(spark):
     assert [r[0] for r in df.select(two_decimals_text(df.x)).collect()] == [
         "10000000.00", "NaN", "Infinity", "0.01"
     ]
+
+
+def test_mean_is_exact_where_double_arithmetic_falls_short(spark):
+    # Made-up values: the mean is exactly 95367.585, but the double mean is 95367.58499999999.
+    rows = _rows(spark, ["A;2016;01;x;Export;99428.65;1;u;1;c", "A;2016;01;y;Export;91306.52;1;u;1;c"])
+    assert (99428.65 + 91306.52) / 2 < 95367.585
+    for n in (1, 2):
+        assert _bag(reports.avg_trade_per_year(rows.repartition(n))) == [(2016, 95367.59)]
