@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.storage import stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for each node of ``links (a, b)``: the smallest node reachable from it.
+    """``(node, root)`` for each node of ``links (a, b)`` but the roots themselves.
 
-    Each pass hangs a node's neighbours on the smallest of them, first those
-    above the node, then those below it, until every component is a star
-    around its smallest node. The number of passes grows with the logarithm
-    of a component's width. A node's neighbours are never gathered: passes are
-    minima and joins on a stored table, so a node with very many links is
-    spread over tasks. Null ends and links of a node to itself are ignored.
+    ``root`` is the smallest node reachable. First, every node with links to
+    several smaller nodes keeps the one to the smallest and passes the others
+    on to their ends, until each node has a single smaller neighbour. Then the
+    nodes follow these neighbours, twice as far on each pass.
+
+    A node may be the larger end of as many links as fit into one task, and
+    the smaller end of any number. Null ends and links of a node to itself are
+    ignored.
     """
     a, b = F.col("a"), F.col("b")
-    stars = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    before = None
+    links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    lowest = F.min("b").over(Window.partitionBy("a"))
     while True:
-        stars = stored(stars, "links")
-        shape = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if shape == before or not shape[0]:
+        kept = links.withColumn("low", lowest).select(
+            F.when(b == F.col("low"), a).otherwise(b).alias("a"), F.col("low").alias("b"), (b != F.col("low")).alias("moved")
+        )
+        links = stored(kept.groupBy("a", "b").agg(F.max("moved").alias("moved")), "links")
+        if links.where("moved").isEmpty():
             break
-        before = shape
-        both = stars.union(stars.select("b", "a").toDF("a", "b"))
-        lowest = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "lowest")
-        above = both.join(lowest, "a").where(b > a).select(b.alias("a"), F.col("m").alias("b"))
-        above = stored(above.distinct(), "links")
-        lowest = stored(above.groupBy("a").agg(F.min("b").alias("m")), "lowest")
-        below = above.join(lowest, "a").where(b != F.col("m")).select(b.alias("a"), F.col("m").alias("b"))
-        stars = below.union(lowest.select("a", F.col("m").alias("b"))).distinct()
-    roots = stars.select(b.alias("node"), b.alias("root")).distinct()
-    return stars.select(a.alias("node"), b.alias("root")).union(roots)
+        links = links.drop("moved")
+    while True:
+        ahead = links.select(a.alias("b"), b.alias("next"))
+        further = links.select("a", "b").join(ahead, "b", "left")
+        links = stored(
+            further.select("a", F.coalesce("next", "b").alias("b"), F.col("next").isNotNull().alias("moved")), "links"
+        )
+        if links.where("moved").isEmpty():
+            return links.select(a.alias("node"), b.alias("root"))

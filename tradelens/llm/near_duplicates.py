@@ -31,7 +31,8 @@ from tradelens.llm.storage import stored
 from tradelens.llm.texts import key_runs, word_lists
 
 SEED = 42
-LEAF = 2048
+LEAF = 2048  # points that are compared with each other directly
+SHARD = 1 << 15  # points that a leaf of the upper tree aims at
 MAX_SAMPLE = 1 << 16
 MAX_LEAF_ROWS = 1 << 20
 
@@ -127,6 +128,10 @@ def _scan(points: np.ndarray, nodes: np.ndarray, radius: int, out: list[tuple[np
     """Link each point to the smallest node of its class by growing one class after another."""
     order = np.argsort(nodes)
     points, nodes = points[order], nodes[order]
+    # Most points have no other one near; they are told apart in bulk.
+    blocks = (points[at : at + 128, None] ^ points for at in range(0, len(points), 128))
+    near = np.concatenate([np.zeros(0, bool), *((np.bitwise_count(x) <= radius).sum(axis=1) > 1 for x in blocks)])
+    points, nodes = points[near], nodes[near]
     while len(points):
         root, front = int(nodes[0]), points[:1]
         points, nodes = points[1:], nodes[1:]
@@ -166,7 +171,7 @@ def close_pairs(points: DataFrame, radius: int = 3) -> DataFrame:
     rate = min(1.0, MAX_SAMPLE / max(total, 1))
     ticket = F.pmod(F.xxhash64(F.col("fingerprint"), F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     sample = points.where(ticket < rate).select("fingerprint").orderBy("fingerprint").toPandas()["fingerprint"]
-    tree = VantageTree(sample.to_numpy(np.int64).view(np.uint64), radius, max(64, math.ceil(LEAF * rate)))
+    tree = VantageTree(sample.to_numpy(np.int64).view(np.uint64), radius, math.ceil(SHARD * rate))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
