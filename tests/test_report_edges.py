@@ -76,3 +76,29 @@ def test_mean_is_exact_where_double_arithmetic_falls_short(spark):
     assert (99428.65 + 91306.52) / 2 < 95367.585
     for n in (1, 2):
         assert _bag(reports.avg_trade_per_year(rows.repartition(n))) == [(2016, 95367.59)]
+
+
+def test_sums_keep_every_digit(spark):
+    rows = _rows(spark, [
+        "A;2016;01;low;Import;1;3e-11;u;1;c",
+        "A;2016;01;high;Import;1;4e-11;u;1;c",
+        "A;2016;01;x;Export;1;3.7199999999999998;u;1;c",
+    ])
+    got = {r.commodity: r.total_weight_kg for r in reports.weight_per_commodity_flow(rows).collect()}
+    assert got == {"low": 3e-11, "high": 4e-11, "x": 3.7199999999999998}
+    assert dict(_bag(reports.top_commodity_per_flow(rows)))["Import"] == "high"
+
+
+def test_mean_is_rounded_once(spark):
+    rows = _rows(spark, [
+        "A;2016;01;x;Export;0.00499999999999;1;u;1;c",
+        "A;2017;01;x;Export;0.005;1;u;1;c",
+        "A;2018;01;x;Export;-0.005;1;u;1;c",
+        "A;2019;01;x;Export;1e15;1;u;1;c",
+    ])
+    assert dict(_bag(reports.avg_trade_per_year(rows))) == {2016: 0.0, 2017: 0.01, 2018: -0.01, 2019: 1e15}
+
+
+def test_balance_is_exact(spark):
+    rows = _rows(spark, ["A;2016;01;x;Export;100.10;1;u;1;c", "A;2016;01;x;Import;100.00;1;u;1;c"])
+    assert _bag(reports.trade_balance_per_country_year(rows)) == [("A", 2016, 100.1, 100.0, 0.1)]

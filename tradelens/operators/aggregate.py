@@ -5,18 +5,17 @@ and a final one after it: a hot key (one country can hold a large share of all
 rows) is reduced to one row per map task before anything moves.
 
 Sums and means are exact: every double is taken at the value of its shortest
-decimal text (``5720.21`` is 5720.21, not the nearby binary fraction), the
-values are added without rounding, and the total is rounded once. Results
-therefore do not depend on partitioning or on the order in which partial
-aggregates meet, and a mean that lands exactly on half a cent rounds up.
-
-A group holding NaN, Infinity or a value beyond ``DECIMAL(38, 10)``, or whose
-exact total overflows, takes the plain double result instead (NaN if any value
-is NaN, else Infinity for infinite values). Every buffer is fixed-width, so the
-aggregates stay in Spark's hash aggregate with a partial step, in batch and in
-streaming state alike. The decimal buffer costs some aggregation speed over
-plain doubles (measured about 1.3x for means, 2x for sums on the aggregate
-step); it buys results that do not move with the cluster's partitioning.
+decimal text (``5720.21`` is 5720.21, not the nearby binary fraction) and added
+as a decimal of ten fractional digits. What a value has beyond those digits is
+added up beside it and put back before the one final rounding. Results do not
+depend on partitioning or on the order in which partial aggregates meet, and a
+mean that lands exactly on half a cent rounds up.
+
+A group holding NaN, Infinity or a value of more than 28 integer digits, or
+whose exact total overflows, takes the plain double result instead (NaN if any
+value is NaN, else Infinity for infinite values). Every buffer is fixed-width,
+so the aggregates stay in Spark's hash aggregate with a partial step, in batch
+and in streaming state alike.
 """
 
 from __future__ import annotations
@@ -31,37 +30,49 @@ from pyspark.sql import types as T
 EXACT_SUM_TYPE = T.DecimalType(38, 10)
 
 
-def _exact_total(measure: str) -> tuple[Column, Column]:
-    """Aggregates: the exact decimal total (NULL when unusable) and the use-double flag."""
+def _exact_total(measure: str) -> tuple[Column, Column, Column]:
+    """Aggregates: the decimal total, what its digits leave out, and whether only doubles can hold the sum."""
     value = F.col(measure)
     exact = value.try_cast(EXACT_SUM_TYPE)
     inexact = F.count(F.when(value.isNotNull() & exact.isNull(), F.lit(1)))
     total = F.try_sum(exact)
     # try_sum is NULL when the decimal total overflows; then the double result stands.
     use_double = (inexact > 0) | (total.isNull() & (F.count(value) > 0))
-    return total, use_double
+    return total, F.sum(value - exact.cast("double")), use_double
 
 
 def exact_sum(measure: str) -> Column:
     """Aggregate: the sum of ``measure`` as a double, independent of row order."""
-    total, use_double = _exact_total(measure)
+    total, rest, use_double = _exact_total(measure)
     value = F.col(measure)
     return (
         F.when(F.count(value) == 0, F.lit(None).cast("double"))
         .when(use_double, F.sum(value))
-        .otherwise(total.cast("double"))
+        .otherwise(total.cast("double") + rest)
     )
 
 
 def exact_mean(measure: str, decimals: int = 2) -> Column:
-    """Aggregate: the mean of ``measure`` rounded half-up to ``decimals``."""
-    total, use_double = _exact_total(measure)
+    """Aggregate: the mean of ``measure`` rounded half-up to ``decimals``, in one rounding.
+
+    With u units to one (100 for cents), the mean in units is the whole part of
+    (2 * u * total + n) / 2n. The remainder says how far the total is from the
+    next unit; the digits beyond the decimals decide when that is nothing.
+    """
+    total, rest, use_double = _exact_total(measure)
     value = F.col(measure)
-    n = F.count(value)
+    n, units = F.count(value), 10**decimals
+    sign = F.when(total < 0, -1).otherwise(1)
+    doubled = F.abs(total).try_cast(T.DecimalType(30, 10)) * F.lit(2 * units) + n
+    left = doubled % (2 * n)
+    whole = (doubled - left) / (2 * n)
+    position = left.cast("double") + rest * sign * (2 * units)
+    step = F.when(position < 0, -1).when(position >= 2 * n, 1).otherwise(0)
+    mean = (whole.cast("double") + step) * sign / units
     return (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when(use_double, F.round(F.avg(value), decimals))
-        .otherwise(F.round(total / n.cast(T.DecimalType(20, 0)), decimals).cast("double"))
+        .when(use_double | doubled.isNull(), F.round(F.avg(value), decimals))
+        .otherwise(mean + 0.0)
     )
 
 

@@ -23,8 +23,8 @@ def HALF_UP(x: str) -> str:
 
 def MEAN2(x: str) -> str:
     """Aggregate: exact mean of non-negative doubles as written, half-up to cents."""
-    units = f"sum(CAST(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10)) * 10000000000 AS HUGEINT))"
-    scale = "CAST(10000000000 AS HUGEINT)"
+    units = f"sum(CAST(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)) * 1000000000000 AS HUGEINT))"
+    scale = "CAST(1000000000000 AS HUGEINT)"
     return (
         f"(CASE WHEN bool_or(isnan({x}) OR isinf({x})) THEN avg({x}) "
         f"ELSE CAST(({units} * 200 + count(*) * {scale}) // (2 * count(*) * {scale}) AS DOUBLE) / 100 END)"
@@ -41,7 +41,7 @@ def TEXT2(x: str) -> str:
 
 def EXACT_SUM(x: str) -> str:
     """Aggregate: the sum of doubles as written (decimal), rounded to a double once."""
-    dec = f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10))"
+    dec = f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 16))"
     return (
         f"(CASE WHEN bool_or(isnan({x}) OR isinf({x})) THEN sum({x}) "
         f"ELSE CAST(CAST(sum({dec}) AS VARCHAR) AS DOUBLE) END)"
@@ -170,11 +170,14 @@ SELECT commodity, flow, year, {EXACT_SUM('weight_kg')} AS total_weight_kg FROM t
 GROUP BY commodity, flow, year"""
 
 TRADE_BALANCE_PER_COUNTRY_YEAR_SQL = CLEAN_CTE + f"""
-SELECT country_or_area, year, export_usd, import_usd, export_usd - import_usd AS balance_usd FROM (
+SELECT country_or_area, year, coalesce({EXACT_SUM('e')}, 0.0) AS export_usd, coalesce({EXACT_SUM('i')}, 0.0) AS import_usd,
+  coalesce({EXACT_SUM('coalesce(e, -i)')}, 0.0) AS balance_usd
+FROM (
   SELECT country_or_area, year,
-         coalesce({EXACT_SUM("CASE WHEN lower(flow) IN ('export', 're-export') THEN trade_usd END")}, 0.0) AS export_usd,
-         coalesce({EXACT_SUM("CASE WHEN lower(flow) IN ('import', 're-import') THEN trade_usd END")}, 0.0) AS import_usd
-  FROM tx GROUP BY country_or_area, year)"""
+    CASE WHEN lower(flow) IN ('export', 're-export') THEN trade_usd END AS e,
+    CASE WHEN lower(flow) IN ('import', 're-import') THEN trade_usd END AS i
+  FROM tx)
+GROUP BY country_or_area, year"""
 
 AVG_TRADE_PER_YEAR_SQL = CLEAN_CTE + f"""
 SELECT year, {MEAN2('trade_usd')} AS avg_trade_usd FROM tx GROUP BY year"""

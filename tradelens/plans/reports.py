@@ -97,13 +97,14 @@ def trade_balance_per_country_year(clean: DataFrame) -> DataFrame:
     flow = F.lower(F.col("flow"))
     exported = F.when(flow.isin("export", "re-export"), F.col("trade_usd"))
     imported = F.when(flow.isin("import", "re-import"), F.col("trade_usd"))
-    totals = clean.select(
-        "country_or_area", "year", exported.alias("_export"), imported.alias("_import")
+    signed = F.coalesce(exported, -imported)  # so the balance is exact and rounded once
+    return clean.select(
+        "country_or_area", "year", exported.alias("_export"), imported.alias("_import"), signed.alias("_signed")
     ).groupBy("country_or_area", "year").agg(
         F.coalesce(exact_sum("_export"), F.lit(0.0)).alias("export_usd"),
         F.coalesce(exact_sum("_import"), F.lit(0.0)).alias("import_usd"),
+        F.coalesce(exact_sum("_signed"), F.lit(0.0)).alias("balance_usd"),
     )
-    return totals.withColumn("balance_usd", F.col("export_usd") - F.col("import_usd"))
 
 
 # --- means ------------------------------------------------------------------
