@@ -87,19 +87,25 @@ def test_empty_input_gives_no_rows(spark):
     assert rows.count() == 0
 
 
-def test_case_spellings_match_lower():
-    from tradelens.operators.clean import case_spellings
-
-    got = case_spellings("Brazil")
-    assert len(got) == 64 and "BrAzIl" in got and "Brazil " not in got
-    assert all(s.lower() == "brazil" for s in got)
-    assert "Kiwi" in case_spellings("kiwi")
-    assert case_spellings("Côte") is None and case_spellings("Re-Export-Import") is None
-
-
 def test_case_insensitive_filter_reaches_the_scan(spark, data_root):
-    from tradelens.plans import queries
-
-    df = queries.avg_trade_by_unit_year_category(spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(country_or_area, [BRAZIL" in plan
+    from tradelens.operators.clean import prefilter_ignoring_case
+    from tradelens.sources import read_trade_records
+
+    raw = read_trade_records(spark, f"{data_root}/sf0.001")
+    shapes = set()
+    for country in ("Brazil", "Germany"):
+        plan = prefilter_ignoring_case(raw, {"country_or_area": country})._jdf.queryExecution().executedPlan().toString()
+        upper, lower = country[0], country[0].lower()
+        pushed = f"Or(StringStartsWith(country_or_area,{upper}),StringStartsWith(country_or_area,{lower}))"
+        assert pushed in plan, plan
+        shapes.add(plan.count("StringStartsWith"))
+    assert len(shapes) == 1
+
+
+def test_long_malformed_number_is_classified_quickly(spark):
+    import time
+
+    # A made-up line whose trade value is 100,000 digits and a letter.
+    start = time.time()
+    assert _kinds(spark, ["A;2016;01;x;Export;" + "1" * 100_000 + "x;2;u;3;c"]) == ["invalid"]
+    assert time.time() - start < 20

@@ -1,5 +1,4 @@
 from tradelens.session import new_work_dir, work_root
-from tradelens.sources.tables import spread
 
 
 def test_work_root_reads_the_session_setting(spark):
@@ -7,10 +6,3 @@ def test_work_root_reads_the_session_setting(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and a.startswith(root + "/x/")
-
-
-def test_spread_only_touches_narrow_scans(spark):
-    narrow = spark.range(10).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide

@@ -30,7 +30,7 @@ JVM_DOUBLE_BODY = (
     r"[\x00-\x20]*[+-]?(?:"
     r"NaN|Infinity|"
     r"(?:"
-    r"[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?"
+    r"[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?"
     r"|\.[0-9]+(?:[eE][+-]?[0-9]+)?"
     r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
     r")[fFdD]?"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
-import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,34 +34,10 @@ def clean_records(df: DataFrame) -> DataFrame:
     return df.where(not_subtotal()).select(*cleaned)
 
 
-# Largest list of spellings a case-insensitive match hands to the scan.
-MAX_SPELLINGS = 64
-
 # The one non-ASCII character that lower-cases to an ASCII letter (KELVIN SIGN -> k).
 _KELVIN = "\u212a"
 
 
-def case_spellings(text: str) -> list[str] | None:
-    """Every string that lower-cases to ``text.lower()``, when there are few.
-
-    For ASCII text these are the upper/lower choices of each letter (plus the
-    Kelvin sign for ``k``); no other character lower-cases to an ASCII
-    letter. Returns None for non-ASCII text or when there would be more than
-    :data:`MAX_SPELLINGS`.
-    """
-    if not text.isascii():
-        return None
-    choices = []
-    for ch in text.lower():
-        if ch.isalpha():
-            choices.append([ch.upper(), ch] + ([_KELVIN] if ch == "k" else []))
-        else:
-            choices.append([ch])
-    if math.prod(len(c) for c in choices) > MAX_SPELLINGS:
-        return None
-    return ["".join(p) for p in itertools.product(*choices)]
-
-
 def matches_ignoring_case(column: str, text: str) -> Column:
     """``column`` equals ``text`` when both are lower-cased; no trimming."""
     return F.lower(F.col(column)) == F.lower(F.lit(text))
@@ -70,16 +46,15 @@ def matches_ignoring_case(column: str, text: str) -> Column:
 def prefilter_ignoring_case(raw: DataFrame, matches: dict[str, str]) -> DataFrame:
     """Keep raw rows that can match ``{column: text}`` ignoring case, as a scan filter.
 
-    ``lower()`` cannot reach a Parquet scan. When a parameter has few
-    spellings they go to the raw table as an ``IN`` list, which Spark pushes
-    into the scan: row groups whose statistics or dictionaries exclude every
-    spelling are skipped (raising ``spark.sql.parquet.pushdown.inFilterThreshold``
-    to the list size makes that test exact). Apply it before cleaning, while
-    the column is still a bare scan column; the report's own case-insensitive
-    filter remains the definition.
+    ``lower()`` cannot reach a Parquet scan, but a test of the first letter in
+    either case can: row groups sorted by the column are skipped by their
+    statistics. Apply it before cleaning, while the column is still a bare scan
+    column; the report's own case-insensitive filter remains the definition.
+    Texts that do not start with an ASCII character are left to that filter.
     """
     for column, text in matches.items():
-        spellings = case_spellings(text)
-        if spellings is not None:
-            raw = raw.where(F.col(column).isin(spellings))
+        first = text[:1]
+        if first and first.isascii():
+            starts = {first.lower(), first.upper()} | ({_KELVIN} if first in "kK" else set())
+            raw = raw.where(reduce(or_, (F.col(column).startswith(c) for c in sorted(starts))))
     return raw
