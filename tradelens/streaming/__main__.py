@@ -1,6 +1,6 @@
 """Command line for the streams.
 
-    python -m tradelens.streaming ingest SOURCE TABLE REJECTED CHECKPOINT [--once] [--max-files N]
+    python -m tradelens.streaming ingest SOURCE TABLE REJECTED CHECKPOINT [--once] [--max-files N] [--max-file-age AGE]
     python -m tradelens.streaming report NAME TABLE RESULT CHECKPOINT [--once]
 
 ``--once`` processes what is there and stops (for scheduled runs); otherwise
@@ -15,6 +15,7 @@ import sys
 
 from tradelens.session import build_session
 from tradelens.streaming import STREAM_REPORTS, start_ingest_stream, start_report_stream
+from tradelens.streaming.ingest import ANY_AGE
 
 
 def main(argv: list[str]) -> int:
@@ -25,6 +26,7 @@ def main(argv: list[str]) -> int:
         ingest.add_argument(name)
     ingest.add_argument("--max-files", type=int, default=1000)
     ingest.add_argument("--once", action="store_true")
+    ingest.add_argument("--max-file-age", default=ANY_AGE, help="skip files older than this, such as 400d")
     report = sub.add_parser("report")
     report.add_argument("name", choices=sorted(STREAM_REPORTS))
     for name in ("table", "result", "checkpoint"):
@@ -36,7 +38,7 @@ def main(argv: list[str]) -> int:
     if args.command == "ingest":
         query = start_ingest_stream(
             spark, args.source, args.table, args.rejected, args.checkpoint,
-            max_files_per_trigger=args.max_files, available_now=args.once,
+            max_files_per_trigger=args.max_files, available_now=args.once, max_file_age=args.max_file_age,
         )
     else:
         query = start_report_stream(
