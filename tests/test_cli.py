@@ -8,7 +8,7 @@ from tradelens.plans import jobs
 
 def test_usage_on_wrong_arguments(capsys):
     assert jobs.main(["year_count"]) == 2
-    assert "REPORT" in capsys.readouterr().err
+    assert "year_count" in capsys.readouterr().err
 
 
 def test_command_line_runs_a_report(spark, run_dir):
@@ -20,6 +20,23 @@ def test_command_line_runs_a_report(spark, run_dir):
     assert lines == ["2015\t3", "2016\t6"]
 
 
+def test_command_line_takes_a_year_and_a_country(spark, run_dir):
+    src, out = os.path.join(run_dir, "in"), os.path.join(run_dir, "out")
+    write_file(os.path.join(src, "f.csv"), GOLDEN_LINES)
+
+    def lines():
+        return sorted(r.value for r in spark.read.text(out).collect())
+
+    assert jobs.main(["top_commodity_flow", src, out, "--year", "2015"]) == 0
+    one_year = lines()
+    assert jobs.main(["top_commodity_flow", src, out, "--year", "2015x"]) == 2
+    assert lines() == one_year and one_year
+    assert jobs.main(["top_commodity_flow", src, out]) == 0
+    assert lines() != one_year
+    assert jobs.main(["country_count", src, out, "--country", "CHILE"]) == 0
+    assert [x.split("\t")[0] for x in lines()] == ["Chile"]
+
+
 def test_unknown_report_is_an_error(spark, run_dir):
     with pytest.raises(ValueError):
         jobs.run_report(spark, "no_such_report", run_dir, os.path.join(run_dir, "out"))

@@ -9,8 +9,8 @@ order of the line itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,9 @@ class TextReport:
         extra = [c for c in self.order if c != "line"]
         return result.select(self.line().alias("line"), *extra)
 
-    def sorted_lines(self, clean: DataFrame) -> DataFrame:
-        """Just the ``line`` column, globally ordered for the text sink."""
-        return self.lines(clean).orderBy(*self.order).select("line")
+    def write(self, clean: DataFrame, path: str) -> None:
+        """Write the report's lines in their order as a text folder at ``path``, replacing it."""
+        write_lines(self.lines(clean), path, self.order)
 
 
 COUNTRY_COUNT = TextReport(
@@ -110,10 +110,31 @@ TEXT_REPORTS: dict[str, TextReport] = {
 }
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write an ordered ``line`` column as one text file under ``path``, replacing it.
+@dataclass(frozen=True)
+class ReportParameters:
+    """What a run reports on: one year or all, and the country and flow of the reports on one of them."""
+
+    year: int | None = None
+    country: str = reports.DEFAULT_COUNTRY
+    flow: str = reports.DEFAULT_FLOW
+
+
+PARAMETER_REPORTS = ("top_commodity_flow", "country_count", "avg_trade_unit_year_category")
+
+
+def text_reports(p: ReportParameters = ReportParameters()) -> dict[str, TextReport]:
+    """The seven reports, with those in ``PARAMETER_REPORTS`` computed for ``p``."""
+    computed = (
+        lambda clean: reports.top_commodity_per_flow(clean, p.year),
+        lambda clean: reports.country_transaction_count(clean, p.country),
+        lambda clean: reports.avg_trade_by_unit_year_category(clean, p.country, p.flow),
+    )
+    return TEXT_REPORTS | {n: replace(TEXT_REPORTS[n], compute=f) for n, f in zip(PARAMETER_REPORTS, computed)}
+
+
+def write_lines(lines: DataFrame, path: str, order: Sequence[str] = ("line",)) -> None:
+    """Write ``line`` as one text file under ``path``, ordered by ``order``, replacing it.
 
-    Report outputs hold one line per group, so a single output task is
-    cheap; the global order from the range shuffle is kept by ``coalesce``.
+    Report outputs hold one line per group, so a single output task is cheap.
     """
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions(*order).select("line").write.mode("overwrite").text(path)

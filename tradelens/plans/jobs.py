@@ -18,7 +18,7 @@ two-stage report alone, from a saved weight-totals folder.
 
 Command line (``python -m tradelens.plans.jobs`` or ``spark-submit`` of this file)::
 
-    jobs.py REPORT   INPUT OUTPUT
+    jobs.py REPORT   INPUT OUTPUT [--year Y] [--country C] [--flow F]
     jobs.py nightly  INPUT OUTPUT_ROOT
     jobs.py ingest   INPUT OUTPUT_ROOT
     jobs.py validate INPUT OUTPUT
@@ -27,22 +27,32 @@ Command line (``python -m tradelens.plans.jobs`` or ``spark-submit`` of this fil
 
 from __future__ import annotations
 
+import argparse
 import logging
 import os
+import re
 import sys
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.plans import reports
-from tradelens.plans.export import TAB, TEXT_REPORTS, write_lines
+from tradelens.plans.export import (
+    PARAMETER_REPORTS,
+    TAB,
+    TEXT_REPORTS,
+    ReportParameters,
+    text_reports,
+    write_lines,
+)
 from tradelens.plans.lines import (
+    DATA,
     INVALID,
     fail_on_invalid,
-    parse_rows,
+    parse_all,
     validate_files,
     with_kind,
 )
@@ -53,7 +63,7 @@ from tradelens.plans.totals import (
 )
 from tradelens.operators import top_by
 from tradelens.schema import INGESTED_SCHEMA
-from tradelens.session import work_root
+from tradelens.session import new_work_dir, work_root
 from tradelens.sources import read_landed_lines
 from tradelens.sources.landed import attach_line_numbers, read_tagged_lines
 
@@ -62,24 +72,30 @@ log = logging.getLogger(__name__)
 INTERMEDIATE_SUFFIX = "_intermediate"
 
 
-def _normalise(path: str) -> str:
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        return f"{scheme.lower()}://{os.path.normpath('/' + rest).lstrip('/')}"
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "file://" + os.path.realpath(path).lstrip("/")
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and host, up to its first wildcard.
+
+    Whatever is missing comes from the session's default file system, so a bare
+    path and the full address of the same folder compare equal.
+    """
+    default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+    scheme, host, rest = re.fullmatch(r"(?:([a-zA-Z][a-zA-Z0-9+.-]*):)?(?://([^/]*))?(.*)", path, re.DOTALL).groups()
+    if scheme is None or scheme.lower() == default.getScheme():
+        scheme, host = default.getScheme(), host or default.getAuthority()
+    rest = re.split(r"[^/]*[*?{\[]", rest)[0]
+    local = scheme.lower() == "file"
+    return f"{scheme.lower()}://{host or ''}{os.path.realpath(rest) if local else os.path.normpath('/' + rest.lstrip('/'))}"
 
 
-def paths_overlap(a: str, b: str) -> bool:
+def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path is the other or lies inside it."""
-    na, nb = _normalise(a).rstrip("/") + "/", _normalise(b).rstrip("/") + "/"
-    return na.startswith(nb) or nb.startswith(na)
+    one, two = (full_address(spark, p).rstrip("/") + "/" for p in (a, b))
+    return one.startswith(two) or two.startswith(one)
 
 
-def _refuse_overlap(input_path: str, outputs: list[str]) -> bool:
+def _refuse_overlap(spark: SparkSession, input_path: str, outputs: list[str]) -> bool:
     for out in outputs:
-        if paths_overlap(input_path, out):
+        if paths_overlap(spark, input_path, out):
             log.error("output %s overlaps input %s; refusing to run", out, input_path)
             return True
     return False
@@ -87,28 +103,34 @@ def _refuse_overlap(input_path: str, outputs: list[str]) -> bool:
 
 def _top_flow_lines(totals: DataFrame) -> DataFrame:
     best = top_by(totals, ["flow"], "commodity", "total_weight_kg", one_row_per_label=True)
-    return best.select(F.concat("flow", F.lit(TAB), "commodity").alias("line")).orderBy("line")
+    return best.select(F.concat("flow", F.lit(TAB), "commodity").alias("line"))
 
 
-def run_report(spark: SparkSession, report: str, input_path: str, output_path: str) -> int:
-    """Run one report over the files below ``input_path``; returns the exit status."""
+def run_report(
+    spark: SparkSession, report: str, input_path: str, output_path: str, parameters: ReportParameters = ReportParameters()
+) -> int:
+    """Run one report over the files below ``input_path``; returns the exit status.
+
+    Output is written only once the whole report is known: a run that fails
+    leaves what an earlier one wrote as it was.
+    """
     if report not in TEXT_REPORTS:
         raise ValueError(f"unknown report {report!r}; choose from {sorted(TEXT_REPORTS)}")
     intermediate = output_path.rstrip("/") + INTERMEDIATE_SUFFIX
     outputs = [output_path] + ([intermediate] if report == "top_commodity_flow" else [])
-    if _refuse_overlap(input_path, outputs):
+    if _refuse_overlap(spark, input_path, outputs):
         return 1
+    work_root(spark)  # for the checkpoints below
+    layout = text_reports(parameters)[report]
     try:
         rows = fail_on_invalid(read_landed_lines(spark, input_path, with_line_numbers=False))
         if report == "top_commodity_flow":
-            # The totals feed both the stage output and the report; keep them
-            # in the shared checkpoint folder so the input is read once.
-            work_root(spark)
-            totals = reports.weight_per_commodity_flow(rows).checkpoint(eager=True)
+            # The totals feed both the stage output and the report.
+            totals = reports.weight_per_commodity_flow(rows, parameters.year).checkpoint()
             export_weight_totals(totals, intermediate)
             write_lines(_top_flow_lines(totals), output_path)
         else:
-            write_lines(TEXT_REPORTS[report].sorted_lines(rows), output_path)
+            write_lines(layout.lines(rows).checkpoint(), output_path, layout.order)
     except Exception as err:  # the run fails as a whole, whatever the cause
         log.error("report %s over %s failed: %s", report, input_path, _first_line(err))
         return 1
@@ -131,72 +153,74 @@ class NightlyOutputs:
     invalid_lines: str
 
 
-def nightly_layout(output_root: str) -> NightlyOutputs:
+def nightly_layout(output_root: str, names: Iterable[str] = TEXT_REPORTS) -> NightlyOutputs:
     root = output_root.rstrip("/")
     return NightlyOutputs(
         table=f"{root}/trade_table",
-        reports={name: f"{root}/reports/{name}" for name in TEXT_REPORTS},
+        reports={name: f"{root}/reports/{name}" for name in names},
         weight_totals=f"{root}/reports/top_commodity_flow{INTERMEDIATE_SUFFIX}",
         rejected_files=f"{root}/rejected_files",
         invalid_lines=f"{root}/invalid_lines",
     )
 
 
-def ingest_to_table(
-    spark: SparkSession, kinds: DataFrame, table: str, rejected: str, invalid: str
-) -> DataFrame:
-    """Store classified lines (file_name, line_no, value, kind) as ingest outputs.
-
-    First the invalid lines are written (``invalid``: file_name, line_no,
-    value); the set-aside list (``rejected``: file_name, n_invalid) is an
-    aggregate of that small stored table; then the data lines of the other
-    files are typed and written (``table``, partitioned by year). Each output
-    is replaced on a rerun. ``kinds`` is evaluated twice: a columnar lines
-    table is simply read again, landed text is persisted by the caller.
+def _staged(spark: SparkSession, kinds: DataFrame) -> DataFrame:
+    """Classified lines, typed and stored in the work folder: the only pass over the text."""
+    path = new_work_dir(spark, "ingest")
+    parse_all(kinds).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _store_ingested(spark: SparkSession, staged: DataFrame, table: str, rejected: str, invalid: str) -> DataFrame:
+    """Store staged lines (file_name, line_no and the columns of ``parse_all``) as ingest outputs.
+
+    ``invalid`` gets the invalid lines (file_name, line_no, value), ``rejected``
+    the files that they set aside (file_name, n_invalid), ``table`` the rows of
+    all other files, partitioned by year. Each output is replaced on a rerun.
     Returns the typed table as stored.
     """
-    kinds.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
+    staged.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
         "overwrite"
     ).parquet(invalid)
     spark.read.parquet(invalid).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_invalid")
     ).write.mode("overwrite").parquet(rejected)
     bad = spark.read.parquet(rejected)
-    rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
-    # Within each task, rows go out by year and then country, so row groups
-    # carry tight country statistics and country filters skip most of them.
-    rows.sortWithinPartitions("year", "country_or_area").write.mode("overwrite").partitionBy(
-        "year"
-    ).parquet(table)
+    rows = staged.where(F.col("kind") == DATA).select(*INGESTED_SCHEMA.fieldNames())
+    write_by_year(rows.join(bad.select("file_name"), "file_name", "left_anti"), table)
     return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(*INGESTED_SCHEMA.fieldNames())
 
 
+def write_by_year(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` partitioned by year, replacing ``table``.
+
+    The rebalance gathers the rows of a year and splits large years, so files
+    follow the data's size, not the number of tasks. Within a file, rows are
+    ordered by country: country filters then skip most row groups.
+    """
+    rows.hint("rebalance", "year").sortWithinPartitions("year", "country_or_area").write.mode(
+        "overwrite"
+    ).partitionBy("year").parquet(table)
+
+
 def ingest_lines_to_table(
     spark: SparkSession, lines: DataFrame, table: str, rejected: str, invalid: str
 ) -> DataFrame:
-    """:func:`ingest_to_table` for a lines frame (file_name, line_no, value).
-
-    The lines are classified in two passes rather than cached: re-reading a
-    columnar lines table costs less than holding all of it.
-    """
-    return ingest_to_table(spark, with_kind(lines), table, rejected, invalid)
+    """Ingest a lines frame (file_name, line_no, value); see :func:`_store_ingested` for the outputs."""
+    return _store_ingested(spark, _staged(spark, with_kind(lines)), table, rejected, invalid)
 
 
 def ingest_folder_to_table(
     spark: SparkSession, root: str, table: str, rejected: str, invalid: str
 ) -> DataFrame:
-    """:func:`ingest_to_table` for the files below ``root``, read and parsed once.
+    """Ingest the files below ``root``; see :func:`_store_ingested` for the outputs.
 
-    The lines are tagged with their block position, classified and persisted
-    before line numbers are attached, so numbering and both passes read the
-    persisted lines rather than the text again.
+    The text is read once. Line numbers are worked out from the stored lines,
+    which carry their position in the file block.
     """
-    tagged = with_kind(read_tagged_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kinds = attach_line_numbers(tagged, root, keep=["value", "kind"])
-        return ingest_to_table(spark, kinds, table, rejected, invalid)
-    finally:
-        tagged.unpersist()
+    staged = _staged(spark, with_kind(read_tagged_lines(spark, root)))
+    typed = [c for c in staged.columns if not c.startswith("_")]
+    return _store_ingested(spark, attach_line_numbers(staged, root, keep=typed), table, rejected, invalid)
 
 
 def run_ingest(spark: SparkSession, input_path: str, output_root: str) -> int:
@@ -205,7 +229,7 @@ def run_ingest(spark: SparkSession, input_path: str, output_root: str) -> int:
     Files with an invalid line are set aside and listed, not fatal; the
     status is 0 unless the output overlaps the input.
     """
-    if _refuse_overlap(input_path, [output_root]):
+    if _refuse_overlap(spark, input_path, [output_root]):
         return 1
     out = nightly_layout(output_root)
     ingest_folder_to_table(spark, input_path, out.table, out.rejected_files, out.invalid_lines)
@@ -222,7 +246,7 @@ def run_validation(spark: SparkSession, input_path: str, output_path: str) -> in
     n_invalid, status) as Parquet and returns 1 when any file holds an
     invalid line, the status a single run over all of them would give.
     """
-    if _refuse_overlap(input_path, [output_path]):
+    if _refuse_overlap(spark, input_path, [output_path]):
         return 1
     validate_files(read_landed_lines(spark, input_path, with_line_numbers=False)).write.mode(
         "overwrite"
@@ -243,13 +267,13 @@ def run_top_from_totals(spark: SparkSession, stage_path: str, output_path: str)
     stage cannot be read.
     """
     invalid_path = output_path.rstrip("/") + "_invalid"
-    if _refuse_overlap(stage_path, [output_path, invalid_path]):
+    if _refuse_overlap(spark, stage_path, [output_path, invalid_path]):
         return 1
     try:
         totals, invalid = read_weight_totals(spark, stage_path)
         invalid.write.mode("overwrite").parquet(invalid_path)
         best = top_commodity_from_totals(totals)
-        lines = best.select(F.concat("flow", F.lit(TAB), "commodity").alias("line")).orderBy("line")
+        lines = best.select(F.concat("flow", F.lit(TAB), "commodity").alias("line"))
         write_lines(lines, output_path)
     except Exception as err:  # the run fails as a whole, whatever the cause
         log.error("second stage over %s failed: %s", stage_path, _first_line(err))
@@ -268,6 +292,16 @@ def run_nightly_lines(spark: SparkSession, lines: DataFrame, output_root: str) -
     return out
 
 
+def run_chosen_lines(
+    spark: SparkSession, lines: DataFrame, output_root: str, parameters: ReportParameters
+) -> NightlyOutputs:
+    """The reports that depend on a year, country or flow, over a lines frame, for the given values."""
+    out = nightly_layout(output_root, PARAMETER_REPORTS)
+    ingest_lines_to_table(spark, lines, out.table, out.rejected_files, out.invalid_lines)
+    write_nightly_reports(spark, out, parameters)
+    return out
+
+
 def run_nightly_folder(spark: SparkSession, root: str, output_root: str) -> NightlyOutputs:
     """Nightly run over the files below ``root``."""
     out = nightly_layout(output_root)
@@ -276,33 +310,37 @@ def run_nightly_folder(spark: SparkSession, root: str, output_root: str) -> Nigh
     return out
 
 
-def write_nightly_reports(spark: SparkSession, out: NightlyOutputs) -> None:
-    """All seven reports from the stored typed table.
+def write_nightly_reports(
+    spark: SparkSession, out: NightlyOutputs, parameters: ReportParameters = ReportParameters()
+) -> None:
+    """The reports of ``out`` from the stored typed table.
 
     Ingest parsed the lines once and stored the typed table partitioned by
     year; every report reads that table back, so each costs a pruned
     columnar scan and its lineage starts at the stored table.
     """
     table = spark.read.schema(INGESTED_SCHEMA).parquet(out.table)
+    layouts = text_reports(parameters)
+    work_root(spark)  # for the checkpoint of the weight totals
 
     def produce(name: str) -> None:
         if name == "top_commodity_flow":
-            totals = reports.weight_per_commodity_flow(table)
+            totals = reports.weight_per_commodity_flow(table, parameters.year).checkpoint()
             export_weight_totals(totals, out.weight_totals)
             write_lines(_top_flow_lines(totals), out.reports[name])
         else:
-            write_lines(TEXT_REPORTS[name].sorted_lines(table), out.reports[name])
+            layouts[name].write(table, out.reports[name])
 
     # The reports are independent jobs over the stored table; submitting them
     # together lets the scheduler overlap their scans and small final stages.
-    with ThreadPoolExecutor(max_workers=len(TEXT_REPORTS)) as pool:
-        for done in [pool.submit(produce, name) for name in TEXT_REPORTS]:
+    with ThreadPoolExecutor(max_workers=len(out.reports)) as pool:
+        for done in [pool.submit(produce, name) for name in out.reports]:
             done.result()
 
 
 def run_nightly(spark: SparkSession, input_path: str, output_root: str) -> int:
     """Nightly run over the files below ``input_path``; returns the exit status."""
-    if _refuse_overlap(input_path, [output_root]):
+    if _refuse_overlap(spark, input_path, [output_root]):
         return 1
     run_nightly_folder(spark, input_path, output_root)
     return 0
@@ -321,22 +359,24 @@ def read_nightly_reports(spark: SparkSession, outputs: NightlyOutputs) -> DataFr
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 3:
-        print(__doc__, file=sys.stderr)
-        return 2
-    job, input_path, output_path = argv
+    parser = argparse.ArgumentParser(prog="jobs.py", description="Trade reports and ingest as batch jobs.")
+    parser.add_argument("job", choices=[*TEXT_REPORTS, "nightly", "ingest", "validate", "top_from_totals"])
+    parser.add_argument("input")
+    parser.add_argument("output")
+    parser.add_argument("--year", type=int, help="only this year (top_commodity_flow); all years if not given")
+    parser.add_argument("--country", default=reports.DEFAULT_COUNTRY, help="for reports on one country, ignoring case")
+    parser.add_argument("--flow", default=reports.DEFAULT_FLOW, help="for reports on one flow, ignoring case")
+    try:
+        args = parser.parse_args(argv)
+    except SystemExit as stop:
+        return int(stop.code or 0)
     from tradelens.session import build_session
 
-    spark = build_session(f"tradelens-{job}")
-    if job == "nightly":
-        return run_nightly(spark, input_path, output_path)
-    if job == "ingest":
-        return run_ingest(spark, input_path, output_path)
-    if job == "validate":
-        return run_validation(spark, input_path, output_path)
-    if job == "top_from_totals":
-        return run_top_from_totals(spark, input_path, output_path)
-    return run_report(spark, job, input_path, output_path)
+    spark = build_session(f"tradelens-{args.job}")
+    jobs = {"nightly": run_nightly, "ingest": run_ingest, "validate": run_validation, "top_from_totals": run_top_from_totals}
+    if args.job in jobs:
+        return jobs[args.job](spark, args.input, args.output)
+    return run_report(spark, args.job, args.input, args.output, ReportParameters(args.year, args.country, args.flow))
 
 
 if __name__ == "__main__":

@@ -47,8 +47,7 @@ WELL_FORMED_LINE = (
 def _part(value: Column, n: int) -> Column:
     """The ``n``-th (1-based) ``;`` field of a line with at least ``n`` fields.
 
-    Two ``substring_index`` calls scan only up to the field, which measured
-    about twice as fast as ``split_part`` on whole lines.
+    Two ``substring_index`` calls scan only up to the field.
     """
     return F.substring_index(F.substring_index(value, ";", n), ";", -1)
 
@@ -111,9 +110,23 @@ def parse_rows(kinds: DataFrame) -> DataFrame:
     data = kinds.where(F.col("kind") == DATA).select(
         *position, F.split(F.col("value"), ";", -1).alias("_fields")
     )
-    f = F.col("_fields")
-    return data.select(
-        *position,
+    return data.select(*position, *_typed_fields(F.col("_fields")))
+
+
+def parse_all(kinds: DataFrame) -> DataFrame:
+    """Every line of a classified frame with its typed fields, which are NULL unless its kind is ``data``.
+
+    The text stays only where it is needed later, on invalid lines.
+    """
+    fields = F.when(F.col("kind") == DATA, F.split(F.col("value"), ";", -1))
+    text = F.when(F.col("kind") == INVALID, F.col("value"))
+    position = [c for c in kinds.columns if c != "value"]
+    split = kinds.select(*position, text.alias("value"), fields.alias("_fields"))
+    return split.select(*position, "value", *_typed_fields(F.col("_fields")))
+
+
+def _typed_fields(f: Column) -> list[Column]:
+    return [
         field(f, 0).alias("country_or_area"),
         field(f, 1).try_cast("int").alias("year"),
         field(f, 2).alias("comm_code"),
@@ -124,7 +137,7 @@ def parse_rows(kinds: DataFrame) -> DataFrame:
         field(f, 7).alias("quantity_name"),
         parse_measure(field(f, 8)).alias("quantity"),
         field(f, 9).alias("category"),
-    )
+    ]
 
 
 def rejected_files(kinds: DataFrame) -> DataFrame:
@@ -177,20 +190,23 @@ def _utc_year(ts: Column) -> Column:
     return F.year(wall)
 
 
-def landing_delay(rows: DataFrame, lines: DataFrame) -> DataFrame:
+def landing_delay(lines: DataFrame) -> DataFrame:
     """Per ingested file: the years it reports, when it landed, and how late.
 
-    ``rows`` are ingested rows (file_name, year, ...), ``lines`` the landed
-    lines with their ``file_time``. delay_years is the landing year minus the
-    latest reported year (landing year taken in UTC), so a restatement
-    landing in 2020 for 2014 shows 6.
-    Both sides are reduced to one row per file before they meet.
+    ``lines`` are landed lines with their ``file_time``. Files with an invalid
+    line or without data are left out. delay_years is the landing year (in UTC)
+    minus the latest reported year, so a restatement landing in 2020 for 2014
+    shows 6. One grouped aggregate over one scan.
     """
-    years = rows.groupBy("file_name").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    kind, year = F.col("kind"), _part(F.col("value"), 2).try_cast("int")
+    reported = F.when(kind == DATA, year)
+    files = with_kind(lines).groupBy("file_name").agg(
+        F.min(reported).alias("first_year"),
+        F.max(reported).alias("last_year"),
+        F.min("file_time").alias("file_time"),
+        F.count(F.when(kind == INVALID, 1)).alias("n_invalid"),
     )
-    landed = lines.groupBy("file_name").agg(F.min("file_time").alias("file_time"))
-    return years.join(landed, "file_name").select(
+    return files.where((F.col("n_invalid") == 0) & F.col("last_year").isNotNull()).select(
         "file_name",
         "first_year",
         "last_year",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tradelens.operators import clean_records
 from tradelens.operators.clean import prefilter_ignoring_case
 from tradelens.plans import reports
-from tradelens.plans.export import TEXT_REPORTS
-from tradelens.plans.jobs import read_nightly_reports, run_nightly_lines
+from tradelens.plans.export import TEXT_REPORTS, ReportParameters
+from tradelens.plans.jobs import read_nightly_reports, run_chosen_lines, run_nightly_lines
 from tradelens.plans.lines import (
     classify_lines,
     ingest_lines,
@@ -180,9 +180,7 @@ def rejected_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_delay_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingested file: reported years, landing time and delay in years."""
-    lines = read_trade_lines(spark, data_dir)
-    rows, _ = ingest_lines(lines.select("file_name", "line_no", "value"))
-    return landing_delay(rows, lines)
+    return landing_delay(read_trade_lines(spark, data_dir))
 
 
 def ingest_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +225,13 @@ def nightly_trade_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_nightly_reports(spark, outputs)
 
 
+def parameter_trade_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports with parameters, run for Brazil's imports and for 2016."""
+    chosen = ReportParameters(year=2016, country="BRAZIL", flow="Import")
+    outputs = run_chosen_lines(spark, _lines(spark, data_dir), new_work_dir(spark, "chosen"), chosen)
+    return read_nightly_reports(spark, outputs)
+
+
 # --- weight totals ------------------------------------------------------------
 
 
