@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.texts import small_batches
+
 UNKNOWN = "und"
 MAX_MODEL_BYTES = 1 << 28
 WINDOW = 1 << 20
@@ -100,7 +102,7 @@ def fit_language_model(
     counts of all rows. Rows with a null text or language teach nothing, and a
     language without any letter in its documents is not learned.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    labelled = small_batches(labelled).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if len(sizes) * buckets * 8 > MAX_MODEL_BYTES:
         raise ValueError(f"{len(sizes)} languages by {buckets} buckets do not fit into {MAX_MODEL_BYTES} bytes")
@@ -154,6 +156,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     names=["doc_id", "lang_pred", "score"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double"
     )

@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from tradelens.llm.components import smallest_reachable
 from tradelens.llm.storage import stored
-from tradelens.llm.texts import key_runs, word_lists
+from tradelens.llm.texts import key_runs, small_batches, word_lists
 
 SEED = 42
 LEAF = 2048  # points that are compared with each other directly
@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             found = [simhash(raw.as_py(), shingle) for raw in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         compute, "doc_id long, fingerprint long"
     )
 

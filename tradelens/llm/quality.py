@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.boosting import Forest, fit_forest
+from tradelens.llm.texts import small_batches
 
 SYMBOLS = np.frombuffer(b"#*$%&|<>", dtype=np.uint8)
 BLANKS = np.frombuffer(b" \t\n\v\f\r", dtype=np.uint8)
@@ -105,7 +106,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
             yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["quality", *FEATURES])
 
     sample = (
-        docs.where(F.col("text").isNotNull())
+        small_batches(docs).where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")  # bounded by max_labelled
         .select(F.col("text").cast("binary"), "quality")
         .mapInArrow(describe, ", ".join(f"{c} double" for c in ("quality", *FEATURES)))
@@ -134,6 +135,6 @@ def judge_quality(docs: DataFrame, model: Forest, threshold: float = 0.5) -> Dat
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *COUNTS, "base_failed", "score", "kept"])
 
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         judge, f"doc_id long, {counts}, base_failed boolean, score double, kept boolean"
     )

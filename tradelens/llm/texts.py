@@ -12,10 +12,25 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+BATCH_ROWS = 1000
 SPACE = re.compile(rb"[ \t-\r]")
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after limiting the session's Arrow batches to ``BATCH_ROWS`` rows.
+
+    Spark's default of 10,000 rows suits numbers; as many long texts would take
+    gigabytes in the executor and again in its Python worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(docs.sparkSession.conf.get(setting))
+    if not 0 < rows <= BATCH_ROWS:
+        docs.sparkSession.conf.set(setting, str(BATCH_ROWS))
+    return docs
+
+
 def word_lists(raw: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
     """The words of a text in order, about ``size`` bytes of text at a time."""
     start = 0

@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.llm.texts import small_batches
 from tradelens.llm.vocabulary import END_ID, word_encoder
 
 BATCH_BYTES = 1 << 24
@@ -69,7 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
     shards = (
-        docs.where(F.col("doc_id").isNotNull())
+        small_batches(docs).where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")

@@ -69,7 +69,7 @@ class WordEncoder:
     are taken over, so its memory stays bounded whatever the corpus.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.recent = WordIds(self.tokenizer)
