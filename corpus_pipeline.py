@@ -51,7 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their target shares."""
-    return _without(docs, mix_documents(docs, default_tokenizer()).where(~F.col("sampled")))
+    mixed = mix_documents(docs, default_tokenizer()).where(~F.col("sampled")).select(F.col("doc_id").alias("_gone"))
+    # A fixed share of all documents goes, so no size allows a broadcast for good.
+    return docs.join(stored(mixed, "removed").hint("merge"), F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
