@@ -201,3 +201,10 @@ def test_quotations_rebuild_conversations(spark):
     assert {r.message_id: r.text for r in found}[9].split() == ["Last", "really"]
     assert [r.message_id for r in found] == [1, 2, 3, 9, 4, 5, 6, 7, 8]
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_long_threads_lead_back_to_their_first_message(spark):
+    # Made-up threads of 1 to 40 messages, each quoting the one before it.
+    rows = [(100 * t + i, (f"> {t} says {i - 1}\n" if i else "") + f"{t} says {i}") for t in (1, 2, 5, 40) for i in range(t)]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.conversation_id, r.depth) for r in found) == sorted((m, m // 100 * 100, m % 100) for m, _ in rows)

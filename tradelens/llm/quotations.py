@@ -83,23 +83,27 @@ def _roots(answers: DataFrame) -> DataFrame:
     """``(message_id, root, depth)`` from ``(message_id, parent)``, null for a first message.
 
     Each pass doubles the distance that every message sees towards the start,
-    so a thread of n answers takes about log2(n) passes.
+    so a thread of n answers takes about log2(n) passes. Messages that see the
+    start are done; only the others are looked up again.
     """
-    first = F.col("parent").isNull()
+    answered = F.col("parent").isNotNull()
     seen = answers.select(
-        "message_id", F.coalesce("parent", "message_id").alias("root"), F.when(first, 0).otherwise(1).cast("long").alias("depth")
+        "message_id", F.coalesce("parent", "message_id").alias("root"), answered.cast("long").alias("depth"), answered.alias("open")
     )
-    before = None
     while True:
         seen = stored(seen, "threads")
-        total = seen.agg(F.sum("depth")).first()[0]
-        if total == before or not total:
-            return seen
-        before = total
-        ahead = seen.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        seen = seen.join(ahead.where("more > 0"), "root", "left").select(
-            "message_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        if seen.where("open").isEmpty():
+            return seen.drop("open")
+        ahead = seen.where("depth > 0").select(
+            F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("onward")
         )
+        further = seen.where("open").join(ahead, "root", "left").select(
+            "message_id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("onward", F.lit(False)).alias("open"),
+        )
+        seen = seen.where("not open").union(further)
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
