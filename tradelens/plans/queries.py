@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import clean_records
 from tradelens.operators.clean import prefilter_ignoring_case
-from tradelens.plans import reports
+from tradelens.plans import analyses, reports
 from tradelens.plans.export import TEXT_REPORTS, ReportParameters
 from tradelens.plans.jobs import read_nightly_reports, run_chosen_lines, run_nightly_lines
 from tradelens.plans.lines import (
@@ -32,6 +32,7 @@ from tradelens.plans.totals import (
     read_weight_totals as _read_totals,
     top_commodity_from_totals as _top_from_totals,
 )
+from tradelens.schema import INGESTED_SCHEMA
 from tradelens.session import new_work_dir
 from tradelens.sources import read_totals_lines, read_trade_lines, read_trade_records
 
@@ -257,3 +258,33 @@ def weight_totals_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     totals, _ = _read_totals(spark, path)
     return totals.select("commodity", "flow", "total_weight_kg")
 
+
+# --- analyses -----------------------------------------------------------------
+
+
+def comparative_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each country exports more of than the world does, per year."""
+    return analyses.comparative_advantage(_clean(spark, data_dir))
+
+
+def country_export_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export fitness of every country and year; the commodities' complexities are saved beside it."""
+    path = new_work_dir(spark, "fitness")
+    scores = analyses.fitness_and_complexity(comparative_advantage(spark, data_dir))
+    scores.write.partitionBy("kind").parquet(path)
+    return (
+        spark.read.parquet(path)
+        .where(F.col("kind") == "country")
+        .select("year", F.col("name").alias("country"), F.col("n").alias("n_commodities"), F.col("score").alias("fitness"))
+    )
+
+
+def trade_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price change per country, flow and year against the year before."""
+    return analyses.trade_price_index(_clean(spark, data_dir))
+
+
+def current_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trade table after all restatements to a fresh work folder and read it back."""
+    paths = analyses.write_current_table(spark, read_trade_lines(spark, data_dir), new_work_dir(spark, "current"))
+    return spark.read.schema(INGESTED_SCHEMA).parquet(paths["current"]).select(*INGESTED_SCHEMA.fieldNames())

@@ -332,6 +332,39 @@ WHERE NOT contains(commodity, {_TAB}) AND NOT contains(flow, {_TAB})
 GROUP BY commodity, flow"""
 
 
+# --- analyses ---------------------------------------------------------------------
+
+COMPARATIVE_ADVANTAGE_SQL = CLEAN_CTE + """,
+x AS (
+  SELECT year, lower(country_or_area) AS country, comm_code, sum(trade_usd) AS export_usd FROM tx
+  WHERE lower(flow) = 'export' AND trade_usd > 0 AND isfinite(trade_usd) GROUP BY ALL)
+SELECT *, export_usd / sum(export_usd) OVER (PARTITION BY year, country)
+  / (sum(export_usd) OVER (PARTITION BY year, comm_code) / sum(export_usd) OVER (PARTITION BY year)) AS rca
+FROM x"""
+
+TRADE_PRICE_INDEX_SQL = CLEAN_CTE + """,
+x AS (
+  SELECT lower(country_or_area) AS country, lower(flow) AS flow, year, comm_code,
+         sum(weight_kg) AS q, sum(trade_usd) / sum(weight_kg) AS p FROM tx
+  WHERE trade_usd > 0 AND isfinite(trade_usd) AND weight_kg > 0 AND isfinite(weight_kg) GROUP BY ALL),
+i AS (
+  SELECT b.country, b.flow, b.year, count(*) AS n_commodities,
+         sum(b.p * a.q) / sum(a.p * a.q) AS laspeyres, sum(b.p * b.q) / sum(a.p * b.q) AS paasche
+  FROM x a JOIN x b ON a.country = b.country AND a.flow = b.flow AND a.comm_code = b.comm_code AND b.year = a.year + 1
+  GROUP BY ALL)
+SELECT *, sqrt(laspeyres * paasche) AS fisher FROM i"""
+
+CURRENT_TRADE_TABLE_SQL = LINES_CTE + """,
+landed AS (SELECT file_name, min(file_time) AS t FROM trade_lines GROUP BY file_name),
+revised AS (
+  SELECT DISTINCT year, comm_code, lower(country_or_area) AS c, lower(flow) AS f, t, file_name
+  FROM tx JOIN landed USING (file_name) WHERE regexp_matches(file_name, '(^|/)revision_[^/]*$'))
+SELECT tx.* FROM tx JOIN landed l USING (file_name) WHERE NOT EXISTS (
+  SELECT 1 FROM revised r
+  WHERE r.year = tx.year AND r.comm_code = tx.comm_code AND r.c = lower(tx.country_or_area) AND r.f = lower(tx.flow)
+    AND (r.t > l.t OR (r.t = l.t AND r.file_name > tx.file_name)))"""
+
+
 # --- streams: the same definitions over the rows of ingested files --------------------
 
 
