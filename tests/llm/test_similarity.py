@@ -113,6 +113,15 @@ def test_repeated_passages(spark):
     assert ps.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("first,between", [(60, 200), (60, 400), (1000, 3000)])
+def test_distant_passages_of_one_pair(spark, first, between):
+    rng = random.Random(first + between)
+    one, two = _words(rng, first), _words(rng, 60)
+    texts = [" ".join(one + _words(rng, between) + two) for _ in range(2)]
+    found = ps.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(texts[1][r.start : r.end].split() for r in found) == sorted([one, two])
+
+
 def test_one_passage_in_many_documents(spark):
     rng = random.Random(2)
     shared = _words(rng, 80)
