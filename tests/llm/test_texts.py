@@ -203,6 +203,17 @@ def test_quotations_rebuild_conversations(spark):
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_replies_may_quote_parts_of_a_message(spark):
+    # Made-up messages.
+    rows = [
+        (1, "Dear all,\nthe meeting moves\nto Friday.\n\nWho brings cake?\nWho brings tea?"), (2, "Dear all,\nanother matter"),
+        (3, "> Who brings cake?\nI do.\n> Who brings tea?\nNot me."), (4, "> Dear all,\n> the meeting moves to Friday.\nFine"),
+        (5, "> Not me.\nThen I will."),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.answers) for r in found} == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (1, 1), 5: (1, 3)}
+
+
 def test_long_threads_lead_back_to_their_first_message(spark):
     # Made-up threads of 1 to 40 messages, each quoting the one before it.
     rows = [(100 * t + i, (f"> {t} says {i - 1}\n" if i else "") + f"{t} says {i}") for t in (1, 2, 5, 40) for i in range(t)]

@@ -2,11 +2,12 @@
 
 In a message, lines that start with ``>`` quote another message, ``>>`` or
 ``> >`` one that the other quoted, and so on. Lines of one level in a row are a
-passage. Passages are hashed after white space and case are evened out, and a
-quotation is linked to the last earlier message that has the passage as its
-own words. The message most recently quoted at the lowest level is the one
-answered; following the answers back leads to the message that began the
-conversation.
+passage. Passages, their paragraphs and their lines are hashed after white
+space and case are evened out, so a reply may quote any part of a message. Each
+is linked to the last earlier message that has it among its own words. The
+longest one found at the lowest level tells which message is answered, the most
+recent if several are as long; following the answers back leads to the message
+that began the conversation.
 
 Everything is DataFrame functions. A passage that very many messages share,
 such as a greeting, is looked up in blocks of messages, never in one task.
@@ -48,20 +49,24 @@ def _passages(messages: DataFrame) -> DataFrame:
     )
 
 
-def passage_hash(passage: Column) -> Column:
-    """The same for passages that differ only in case and white space."""
-    return F.sha2(F.lower(F.trim(F.regexp_replace(passage, r"\s+", " "))), 256)
+def quotable(passage: Column) -> Column:
+    """A passage, its paragraphs and its lines, without differences in case and white space; no empty ones."""
+    parts = F.concat(F.array(passage), F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    evened = F.transform(parts, lambda part: F.lower(F.trim(F.regexp_replace(part, r"\s+", " "))))
+    return F.array_distinct(F.filter(evened, lambda part: part != ""))
+
+
+def _short_hash(text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
 def _last_earlier(own: DataFrame, quoted: DataFrame) -> DataFrame:
-    """``quoted (hash, message_id)`` with ``answers``: the last message before it in ``own (hash, message_id)``.
+    """``quoted (hash, message_id, rank)`` with ``answers``: the last message before it in ``own (hash, message_id)``.
 
     Messages are looked up within blocks of neighbouring ids; what a block
     needs from those before it is one row for each hash and block.
     """
-    events = own.select("hash", "message_id", F.col("message_id").alias("source")).union(
-        quoted.select("hash", "message_id", F.lit(None).cast("long"))
-    )
+    events = own.select("hash", "message_id", F.col("message_id").alias("source")).unionByName(quoted, allowMissingColumns=True)
     events = events.withColumn("block", F.floor(F.col("message_id") / BLOCK))
     blocks = Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -74,7 +79,7 @@ def _last_earlier(own: DataFrame, quoted: DataFrame) -> DataFrame:
         events.withColumn("near", F.max("source").over(within))
         .where(F.col("source").isNull())
         .join(carried, ["hash", "block"])
-        .select("hash", "message_id", F.coalesce("near", "carried").alias("answers"))
+        .select("message_id", "rank", F.coalesce("near", "carried").alias("answers"))
         .where(F.col("answers").isNotNull())
     )
 
@@ -125,16 +130,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .groupBy(F.col("message_id").cast("long").alias("message_id"))
         .agg(F.max("text").alias("text"))
     )
-    parts = stored(_passages(messages).withColumn("hash", passage_hash(F.col("passage"))), "quotations")
-    empty = passage_hash(F.lit(""))
-    own = parts.where((F.col("level") == 0) & (F.col("hash") != empty)).select("hash", "message_id").distinct()
-    quoted = parts.where((F.col("level") > 0) & (F.col("hash") != empty))
-    found = _last_earlier(own, quoted.select("hash", "message_id").distinct())
+    parts = stored(_passages(messages), "quotations")
+    pieces = parts.select("message_id", "level", F.explode(quotable(F.col("passage"))).alias("piece")).select(
+        "message_id", _short_hash(F.col("piece")).alias("hash"), F.struct("level", (-F.length("piece")).alias("size")).alias("rank")
+    )
+    own = pieces.where("rank.level = 0").select("hash", "message_id").distinct()
+    quoted = pieces.where("rank.level > 0").groupBy("hash", "message_id").agg(F.min("rank").alias("rank"))
     answers = (
-        quoted.join(found, ["hash", "message_id"])
+        _last_earlier(own, quoted)
         .groupBy("message_id")
-        .agg(F.min(F.struct("level", -F.col("answers"))).alias("best"))
-        .select("message_id", (-F.col("best.col2")).alias("parent"))
+        .agg(F.min(F.struct("rank", (-F.col("answers")).alias("newest"))).alias("best"))
+        .select("message_id", (-F.col("best.newest")).alias("parent"))
     )
     texts = (
         parts.groupBy("message_id")
