@@ -214,6 +214,17 @@ def test_replies_may_quote_parts_of_a_message(spark):
     assert {r.message_id: (r.conversation_id, r.answers) for r in found} == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (1, 1), 5: (1, 3)}
 
 
+def test_equal_answers_in_threads_that_overlap(spark):
+    # Made-up messages of two threads, sent in turns.
+    rows = [
+        (1, "Shall we meet?"), (2, "Is the report done?"), (3, "> Shall we meet?\nThanks"), (4, "> Is the report done?\nThanks"),
+        (5, "> > Shall we meet?\n> Thanks\nSee you"), (6, "Good\n> Thanks\n> > Shall we meet?"), (7, "> > Is the report done?\n> Thanks\nBye"),
+        (8, "> Thanks\nWelcome"),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.answers for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 3, 7: 4, 8: 4}
+
+
 def test_long_threads_lead_back_to_their_first_message(spark):
     # Made-up threads of 1 to 40 messages, each quoting the one before it.
     rows = [(100 * t + i, (f"> {t} says {i - 1}\n" if i else "") + f"{t} says {i}") for t in (1, 2, 5, 40) for i in range(t)]

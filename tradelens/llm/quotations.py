@@ -4,10 +4,11 @@ In a message, lines that start with ``>`` quote another message, ``>>`` or
 ``> >`` one that the other quoted, and so on. Lines of one level in a row are a
 passage. Passages, their paragraphs and their lines are hashed after white
 space and case are evened out, so a reply may quote any part of a message. Each
-is linked to the last earlier message that has it among its own words. The
-longest one found at the lowest level tells which message is answered, the most
-recent if several are as long; following the answers back leads to the message
-that began the conversation.
+is linked to an earlier message that has it among its own words: the last one
+that has it next to the same quotation, or else the last of all. The longest one
+found at the lowest level tells which message is answered, the most recent if
+several are as long; following the answers back leads to the message that began
+the conversation.
 
 Everything is DataFrame functions. A passage that very many messages share,
 such as a greeting, is looked up in blocks of messages, never in one task.
@@ -60,6 +61,30 @@ def _short_hash(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
+def _pieces(parts: DataFrame) -> DataFrame:
+    """``(message_id, hash, rank)`` for every quotable piece of the passages, on its own and with what it answers.
+
+    A passage answers the deeper quotation before it or, where replies stand on
+    top, after it. ``rank`` orders a message's pieces: lowest level, longest,
+    then those with what they answer.
+    """
+    beside = Window.partitionBy("message_id").orderBy("run")  # bounded by one message's lines
+    passages = (
+        parts.select("message_id", "run", "level", quotable(F.col("passage")).alias("pieces"))
+        .where(F.size("pieces") > 0)
+        .withColumn("at", F.struct("level", F.sha2(F.col("pieces")[0], 256).alias("whole")))
+        .select("message_id", "level", "pieces", F.lag("at").over(beside).alias("above"), F.lead("at").over(beside).alias("below"))
+    )
+    answered = F.when(F.col("above.level") > F.col("level"), F.col("above.whole")).when(F.col("below.level") > F.col("level"), F.col("below.whole"))
+    pieces = passages.select("message_id", "level", F.coalesce(answered, F.lit("")).alias("answered"), F.explode("pieces").alias("piece"))
+    alone = F.explode(F.array(F.lit(False), F.lit(True))).alias("alone")
+    # Pieces have no line feeds, so the two kinds of hashes never meet.
+    text = F.when(F.col("alone"), F.col("piece")).otherwise(F.concat("answered", F.lit("\n"), "piece"))
+    return pieces.select("*", alone).select(
+        "message_id", _short_hash(text).alias("hash"), F.struct("level", (-F.length("piece")).alias("size"), "alone").alias("rank")
+    )
+
+
 def _last_earlier(own: DataFrame, quoted: DataFrame) -> DataFrame:
     """``quoted (hash, message_id, rank)`` with ``answers``: the last message before it in ``own (hash, message_id)``.
 
@@ -131,9 +156,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .agg(F.max("text").alias("text"))
     )
     parts = stored(_passages(messages), "quotations")
-    pieces = parts.select("message_id", "level", F.explode(quotable(F.col("passage"))).alias("piece")).select(
-        "message_id", _short_hash(F.col("piece")).alias("hash"), F.struct("level", (-F.length("piece")).alias("size")).alias("rank")
-    )
+    pieces = _pieces(parts)
     own = pieces.where("rank.level = 0").select("hash", "message_id").distinct()
     quoted = pieces.where("rank.level > 0").groupBy("hash", "message_id").agg(F.min("rank").alias("rank"))
     answers = (
