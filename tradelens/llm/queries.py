@@ -7,10 +7,11 @@ from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.language import fit_language_model, predict_languages
+from tradelens.llm.license_notices import find_licenses
 from tradelens.llm.mixing import mix_documents
 from tradelens.llm.near_duplicates import near_duplicate_groups
 from tradelens.llm.packing import pack_pieces, token_pieces
@@ -95,3 +96,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names: by phrases alone (base) and with close copies of notices."""
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["label"]))), ",")
+
+    found, phrases = F.col("found"), F.filter("found", lambda f: f["kind"] == "phrase")
+    starts = F.transform(phrases, lambda f: f["first_word"])
+    best = F.array_max(F.transform(found, lambda f: f["similarity"]))
+    return find_licenses(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(best, F.lit(0.0)).alias("score"),
+    )
