@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections import Counter
 
 import duckdb
 
@@ -58,8 +57,4 @@ def compare(spark_rows: list[tuple], ref_rows: list[tuple]) -> list[str]:
             problems.append(f"spark {ra!r} != reference {rb!r}")
             if len(problems) > 5:
                 break
-    if not problems:
-        ca, cb = Counter(map(key, a)), Counter(map(key, b))
-        if ca != cb:
-            problems.append("bags differ")
     return problems

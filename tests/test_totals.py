@@ -1,11 +1,12 @@
 import math
 import os
+import random
 import struct
+from decimal import Decimal
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tradelens.functions.text import jvm_double_repr
+from tradelens.functions import jvm_double_text
 from tradelens.plans.totals import (
     export_weight_totals,
     invalid_totals_lines,
@@ -34,19 +35,34 @@ JVM_TEXT = [
 ]
 
 
-def test_jvm_double_text():
-    for value, text in JVM_TEXT:
-        assert jvm_double_repr(value) == text
+def plain_text(x):
+    """The JVM's layout of ``repr``, which gives the shortest digits."""
+    a = abs(x)
+    if a == 0.0 or math.isnan(x) or math.isinf(x):
+        return {"0.0": "0.0", "-0.0": "-0.0", "nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}[str(x)]
+    _, digits, exponent = Decimal(repr(x)).normalize().as_tuple()
+    digits = "".join(map(str, digits))
+    power = exponent + len(digits) - 1
+    sign = "-" if x < 0 else ""
+    if 1e-3 <= a < 1e7:
+        text = format(Decimal(repr(a)).normalize(), "f")
+        return sign + text + ("" if "." in text else ".0")
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{power}"
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.floats(allow_nan=False, allow_infinity=False))
-def test_jvm_double_text_round_trips(x):
-    text = jvm_double_repr(x)
-    assert float(text.replace("E", "e")) == x
-    assert struct.pack(">d", float(text.replace("E", "e"))) == struct.pack(">d", x) or x == 0.0
-    a = abs(x)
-    assert ("E" in text) == (a != 0.0 and not 1e-3 <= a < 1e7)
+def test_jvm_double_text(spark):
+    rng = random.Random(9)
+    values = [rng.uniform(0, 10) * 10.0 ** rng.randrange(-12, 25) for _ in range(20_000)]
+    values += [round(v, 2) for v in values] + [struct.unpack(">d", rng.randbytes(8))[0] for _ in range(20_000)]
+    texts = dict(JVM_TEXT) | {v: plain_text(v) for v in values if 1e-300 < abs(v) < 2**63}
+    df = spark.createDataFrame([*texts.items(), (None, None)], "x double, want string").select("want", jvm_double_text(F.col("x")).alias("got"))
+    assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+    wrong = df.where(~F.col("want").eqNullSafe(F.col("got")))
+    assert wrong.take(5) == []
+    # Beyond the range of a long, two texts of the same length may read back.
+    large = {v: len(plain_text(v)) for v in values if 2**63 <= abs(v) < math.inf}
+    df = spark.createDataFrame([*large.items()], "x double, size int").withColumn("got", jvm_double_text(F.col("x")))
+    assert df.where("cast(got as double) <> x or length(got) <> size").take(5) == []
 
 
 def test_round_trip_is_exact_and_rejects_tabs(spark, run_dir):

@@ -5,20 +5,16 @@ two decimals with a point, and weight totals the way the JVM prints a double:
 the shortest digits that read back to the same value, plain for magnitudes in
 [10^-3, 10^7) and in ``d.dddE<exp>`` form otherwise. Spark on JDK 17 casts
 doubles with the older JDK printer, which sometimes emits more digits than
-needed (``2.82879384806159008E17``), so the shortest form is produced here.
+needed (``2.82879384806159008E17``), so the shortest form is looked for here.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+MOST_DIGITS = 17  # enough for any double
+SURE_DIGITS = 15  # up to here, every JVM prints a double's shortest digits
 
 
 def two_decimals_text(value: Column) -> Column:
@@ -30,64 +26,39 @@ def two_decimals_text(value: Column) -> Column:
     return F.format_string("%.2f", F.round(value, 2))
 
 
-def jvm_double_repr(x: float) -> str:
-    """Shortest round-trip text of ``x`` in the JVM's ``Double.toString`` layout."""
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    sign = "-" if x < 0 else ""
-    a = abs(x)
-    digits, exp10 = _shortest_digits(a)
-    if len(digits) == 1:
-        # With a single significant digit the JVM may prefer a two-digit
-        # decimal that is closer to the binary value (e.g. 4.9E-324).
-        two = Decimal(format(a, ".1e"))
-        one = Decimal(digits) * (Decimal(10) ** exp10)
-        exact = Decimal(a)
-        if float(two) == a and abs(two - exact) < abs(one - exact):
-            digits, exp10 = _normalise(two)
-    sci = exp10 + len(digits) - 1
-    if 1e-3 <= a < 1e7:
-        if sci >= 0:
-            whole = (digits + "0" * (sci + 1 - len(digits)))[: sci + 1]
-            frac = digits[sci + 1 :] or "0"
-        else:
-            whole = "0"
-            frac = "0" * (-sci - 1) + digits
-        return f"{sign}{whole}.{frac}"
-    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{sci}"
-
-
-def _shortest_digits(a: float) -> tuple[str, int]:
-    return _normalise(Decimal(repr(a)))
-
-
-def _normalise(d: Decimal) -> tuple[str, int]:
-    """Significant digits without trailing zeros, and the power of ten of the last."""
-    _, digit_tuple, exponent = d.as_tuple()
-    digits = "".join(map(str, digit_tuple)).lstrip("0")
-    stripped = digits.rstrip("0")
-    exponent += len(digits) - len(stripped)
-    return stripped, exponent
-
-
-# Ship this module's helpers to the Python workers by value, so executors do
-# not need the package installed to format totals.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(T.StringType())
-def _jvm_double_text_udf(values: pd.Series) -> pd.Series:
-    return values.map(jvm_double_repr)
+def _without_zeros(digits: Column) -> Column:
+    """A decimal text without the zeros at its end, but with one digit after the point."""
+    return F.regexp_replace(digits, r"(\.[0-9]+?)0+$", "$1")
 
 
 def jvm_double_text(value: Column) -> Column:
-    """Column version of :func:`jvm_double_repr`; NULL stays NULL.
-
-    Arrow batches carry the values to Python; this runs only on small
-    aggregated outputs such as weight totals.
-    """
-    return F.when(value.isNotNull(), _jvm_double_text_udf(value))
+    """The shortest text of a double that reads back to it, in the JVM's layout; NULL stays NULL."""
+    size = F.abs(value)
+    printed = F.format_string(f"%.{MOST_DIGITS}e", value)
+
+    def reads_back(text: Column) -> Column:
+        return text.cast("double") == value
+
+    def distance(text: Column) -> Column:
+        return F.abs(text.try_cast("decimal(20, 0)") - value.try_cast("long"))
+
+    attempts = []
+    # Two digits at least: of the short texts for a value the nearest one counts (4.9E-324, not 5.0E-324).
+    for n in range(2, MOST_DIGITS + 1):
+        rounded = F.format_string(f"%.{n - 1}e", value)
+        if n > SURE_DIGITS:
+            # The printed digits may be rounded up already; rounding them again can go too far.
+            cut = F.regexp_replace(printed, rf"^(-?[0-9]\.[0-9]{{{n - 1}}})[0-9]*", "$1")
+            nearer = (size >= 2**53) & (distance(cut) < distance(rounded))
+            attempts += [F.when(nearer & reads_back(cut), cut), F.when(reads_back(rounded), rounded), F.when(reads_back(cut), cut)]
+        else:
+            attempts.append(F.when(reads_back(rounded), rounded))
+    shortest = F.coalesce(*attempts, printed)
+    plain = _without_zeros(shortest.try_cast("decimal(38, 22)").cast("string"))
+    parts = F.split(shortest, "e")
+    scientific = F.concat(_without_zeros(parts[0]), F.lit("E"), parts[1].cast("int").cast("string"))
+    return (
+        F.when((value == 0) | F.isnan(value) | (size == float("inf")), value.cast("string"))
+        .when((size >= 1e-3) & (size < 1e7), plain)
+        .when(value.isNotNull(), scientific)
+    )
