@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tradelens.operators import matches_ignoring_case
 from tradelens.operators.aggregate import exact_sum
 from tradelens.plans.jobs import write_by_year
-from tradelens.plans.lines import DATA, parse_all, rejected_files, with_kind
+from tradelens.plans.lines import DATA, parse_all, rejected_files, staged, with_kind
 from tradelens.schema import TRADE_COLUMNS
-from tradelens.session import new_work_dir
 
 
-def _positive(measure: str) -> Column:
+def positive(measure: str) -> Column:
     """Above zero and finite; NaN counts as larger than infinity."""
     return (F.col(measure) > 0) & (F.col(measure) < float("inf"))
 
@@ -28,7 +27,7 @@ def comparative_advantage(clean: DataFrame) -> DataFrame:
     summed first, so the windows only see one row for each code and country.
     """
     exported = (
-        clean.where(matches_ignoring_case("flow", "Export") & _positive("trade_usd"))
+        clean.where(matches_ignoring_case("flow", "Export") & positive("trade_usd"))
         .groupBy("year", F.lower("country_or_area").alias("country"), "comm_code")
         .agg(exact_sum("trade_usd").alias("export_usd"))
     )
@@ -84,7 +83,7 @@ def trade_price_index(clean: DataFrame) -> DataFrame:
     """
     keys = [F.lower("country_or_area").alias("country"), F.lower("flow").alias("flow"), "comm_code", "year"]
     prices = (
-        clean.where(_positive("trade_usd") & _positive("weight_kg"))
+        clean.where(positive("trade_usd") & positive("weight_kg"))
         .groupBy(*keys)
         .agg(exact_sum("trade_usd").alias("v1"), exact_sum("weight_kg").alias("q1"))
     )
@@ -134,12 +133,10 @@ def write_current_table(spark: SparkSession, lines: DataFrame, output: str) -> d
     revision that replaced it, ``rejected`` the files set aside for malformed
     lines, which neither add nor replace anything. A rerun replaces all three.
     """
-    parsed = new_work_dir(spark, "parsed")
-    parse_all(with_kind(lines)).write.parquet(parsed)
-    kinds = spark.read.parquet(parsed)
+    kinds = staged(parse_all(with_kind(lines)))
     rejected = rejected_files(kinds)
     rows = kinds.where(F.col("kind") == DATA).join(rejected.select("file_name"), "file_name", "left_anti")
-    marked = mark_restated(rows)
+    marked = staged(mark_restated(rows))  # read by both outputs
     paths = {name: f"{output}/{name}" for name in ("current", "restated", "rejected")}
     current = marked.where(F.col("restated_by").isNull()).select("file_name", "line_no", *TRADE_COLUMNS)
     write_by_year(current, paths["current"])

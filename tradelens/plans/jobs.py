@@ -53,6 +53,7 @@ from tradelens.plans.lines import (
     INVALID,
     fail_on_invalid,
     parse_all,
+    staged,
     validate_files,
     with_kind,
 )
@@ -63,7 +64,7 @@ from tradelens.plans.totals import (
 )
 from tradelens.operators import top_by
 from tradelens.schema import INGESTED_SCHEMA
-from tradelens.session import new_work_dir, work_root
+from tradelens.session import work_root
 from tradelens.sources import read_landed_lines
 from tradelens.sources.landed import attach_line_numbers, read_tagged_lines
 
@@ -164,29 +165,22 @@ def nightly_layout(output_root: str, names: Iterable[str] = TEXT_REPORTS) -> Nig
     )
 
 
-def _staged(spark: SparkSession, kinds: DataFrame) -> DataFrame:
-    """Classified lines, typed and stored in the work folder: the only pass over the text."""
-    path = new_work_dir(spark, "ingest")
-    parse_all(kinds).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _store_ingested(spark: SparkSession, staged: DataFrame, table: str, rejected: str, invalid: str) -> DataFrame:
-    """Store staged lines (file_name, line_no and the columns of ``parse_all``) as ingest outputs.
+def _store_ingested(spark: SparkSession, parsed: DataFrame, table: str, rejected: str, invalid: str) -> DataFrame:
+    """Store parsed lines (file_name, line_no and the columns of ``parse_all``) as ingest outputs.
 
     ``invalid`` gets the invalid lines (file_name, line_no, value), ``rejected``
     the files that they set aside (file_name, n_invalid), ``table`` the rows of
     all other files, partitioned by year. Each output is replaced on a rerun.
     Returns the typed table as stored.
     """
-    staged.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
+    parsed.where(F.col("kind") == INVALID).select("file_name", "line_no", "value").write.mode(
         "overwrite"
     ).parquet(invalid)
     spark.read.parquet(invalid).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_invalid")
     ).write.mode("overwrite").parquet(rejected)
     bad = spark.read.parquet(rejected)
-    rows = staged.where(F.col("kind") == DATA).select(*INGESTED_SCHEMA.fieldNames())
+    rows = parsed.where(F.col("kind") == DATA).select(*INGESTED_SCHEMA.fieldNames())
     write_by_year(rows.join(bad.select("file_name"), "file_name", "left_anti"), table)
     return spark.read.schema(INGESTED_SCHEMA).parquet(table).select(*INGESTED_SCHEMA.fieldNames())
 
@@ -207,7 +201,7 @@ def ingest_lines_to_table(
     spark: SparkSession, lines: DataFrame, table: str, rejected: str, invalid: str
 ) -> DataFrame:
     """Ingest a lines frame (file_name, line_no, value); see :func:`_store_ingested` for the outputs."""
-    return _store_ingested(spark, _staged(spark, with_kind(lines)), table, rejected, invalid)
+    return _store_ingested(spark, staged(parse_all(with_kind(lines))), table, rejected, invalid)
 
 
 def ingest_folder_to_table(
@@ -218,9 +212,9 @@ def ingest_folder_to_table(
     The text is read once. Line numbers are worked out from the stored lines,
     which carry their position in the file block.
     """
-    staged = _staged(spark, with_kind(read_tagged_lines(spark, root)))
-    typed = [c for c in staged.columns if not c.startswith("_")]
-    return _store_ingested(spark, attach_line_numbers(staged, root, keep=typed), table, rejected, invalid)
+    parsed = staged(parse_all(with_kind(read_tagged_lines(spark, root))))
+    typed = [c for c in parsed.columns if not c.startswith("_")]
+    return _store_ingested(spark, attach_line_numbers(parsed, root, keep=typed), table, rejected, invalid)
 
 
 def run_ingest(spark: SparkSession, input_path: str, output_root: str) -> int:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import field, parse_measure
 from tradelens.functions.parsing import JVM_DOUBLE_BODY, JVM_INT_BODY
-from tradelens.schema import HEADER, SUBTOTAL_CODE
+from tradelens.schema import HEADER, SUBTOTAL_CODE, TRADE_COLUMNS
+from tradelens.session import new_work_dir
 
 BLANK, HEADER_KIND, INVALID, SUBTOTAL, DATA = "blank", "header", "invalid", "subtotal", "data"
 
@@ -149,6 +150,13 @@ def rejected_files(kinds: DataFrame) -> DataFrame:
     )
 
 
+def staged(parsed: DataFrame) -> DataFrame:
+    """Parsed lines stored in the work folder and read back: the only pass over the text."""
+    path = new_work_dir(parsed.sparkSession, "parsed")
+    parsed.write.parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
 def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, cleaned rows of every file without invalid lines, and the set-aside files.
 
@@ -156,10 +164,10 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     blanks and subtotals are dropped, empty measures read as 0.0 and strings
     are kept exactly as written.
     """
-    kinds = with_kind(lines)
+    kinds = staged(parse_all(with_kind(lines)))
     bad = rejected_files(kinds)
-    rows = parse_rows(kinds).join(bad.select("file_name"), "file_name", "left_anti")
-    return rows, bad
+    rows = kinds.where(F.col("kind") == DATA).select("file_name", "line_no", *TRADE_COLUMNS)
+    return rows.join(bad.select("file_name"), "file_name", "left_anti"), bad
 
 
 def fail_on_invalid(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import clean_records
 from tradelens.operators.clean import prefilter_ignoring_case
-from tradelens.plans import analyses, reports
+from tradelens.plans import analyses, checks, reports
 from tradelens.plans.export import TEXT_REPORTS, ReportParameters
 from tradelens.plans.jobs import read_nightly_reports, run_chosen_lines, run_nightly_lines
 from tradelens.plans.lines import (
@@ -188,6 +188,16 @@ def ingest_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir)
 
 
+def check_trade_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotal lines beside the sums of their detail lines, to find incomplete files."""
+    return checks.check_subtotals(_lines(spark, data_dir))
+
+
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade lines whose unit price is far outside the usual range, for their reporters to check."""
+    return checks.unit_price_outliers(_ingested(spark, data_dir))
+
+
 def _report_lines(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     return TEXT_REPORTS[report].lines(_ingested(spark, data_dir)).select("line")
 

@@ -364,6 +364,40 @@ SELECT tx.* FROM tx JOIN landed l USING (file_name) WHERE NOT EXISTS (
   WHERE r.year = tx.year AND r.comm_code = tx.comm_code AND r.c = lower(tx.country_or_area) AND r.f = lower(tx.flow)
     AND (r.t > l.t OR (r.t = l.t AND r.file_name > tx.file_name)))"""
 
+# --- checks of landed files --------------------------------------------------------
+
+_WRITTEN = (
+    "CASE WHEN f[6] = '' THEN 0 ELSE "
+    r"TRY_CAST(regexp_replace(f[6], '^[\x00-\x20]+|[dDfF]?[\x00-\x20]*$', '', 'g') AS DECIMAL(38, 10)) END"
+)
+
+CHECK_TRADE_SUBTOTALS_SQL = LINES_CTE + f""",
+x AS (
+  SELECT file_name, line_no, kind, f[1] AS country_or_area, CAST(f[2] AS INTEGER) AS year, f[5] AS flow,
+         {_num('f[6]')} AS usd, {_WRITTEN} AS written
+  FROM kinds WHERE kind IN ('data', 'subtotal') AND file_name NOT IN (SELECT file_name FROM bad)),
+d AS (
+  SELECT file_name, year, lower(country_or_area) AS c, lower(flow) AS w, {EXACT_SUM('usd')} AS usd,
+         CASE WHEN count(written) = count(*) THEN sum(written) END AS written
+  FROM x WHERE kind = 'data' GROUP BY ALL)
+SELECT x.file_name, line_no, country_or_area, x.year, flow, x.usd AS reported_usd, coalesce(d.usd, 0.0) AS detail_usd,
+       CASE WHEN d.file_name IS NULL THEN x.usd
+            ELSE coalesce(CAST(x.written - d.written AS DOUBLE), x.usd - d.usd) END AS difference_usd
+FROM x LEFT JOIN d ON d.file_name = x.file_name AND d.year = x.year AND c = lower(country_or_area) AND w = lower(flow)
+WHERE kind = 'subtotal'"""
+
+UNIT_PRICE_OUTLIERS_SQL = LINES_CTE + """,
+p AS (
+  SELECT file_name, line_no, comm_code, quantity_name, trade_usd / quantity AS unit_price FROM tx
+  WHERE trade_usd > 0 AND isfinite(trade_usd) AND quantity > 0 AND isfinite(quantity)),
+q AS (
+  SELECT comm_code, quantity_name, quantile_cont(ln(unit_price), 0.25) AS q1, quantile_cont(ln(unit_price), 0.75) AS q3
+  FROM p GROUP BY ALL),
+l AS (SELECT comm_code, quantity_name, exp(q1 - 1.5 * (q3 - q1)) AS low_limit, exp(q3 + 1.5 * (q3 - q1)) AS high_limit FROM q)
+SELECT file_name, line_no, comm_code, quantity_name, unit_price, low_limit, high_limit
+FROM p JOIN l USING (comm_code, quantity_name)
+WHERE unit_price < low_limit * (1 - 1e-9) OR unit_price > high_limit * (1 + 1e-9)"""
+
 
 # --- streams: the same definitions over the rows of ingested files --------------------
 
