@@ -1,10 +1,20 @@
 """Structured Streaming: continuous ingest of landed files and live reports."""
 
 from tradelens.streaming.ingest import start_ingest_stream
+from tradelens.streaming.merge import merge_files, read_current
 from tradelens.streaming.reports import (
     STREAM_REPORTS,
     StreamReport,
+    read_live_report,
     start_report_stream,
 )
 
-__all__ = ["STREAM_REPORTS", "StreamReport", "start_ingest_stream", "start_report_stream"]
+__all__ = [
+    "STREAM_REPORTS",
+    "StreamReport",
+    "merge_files",
+    "read_current",
+    "read_live_report",
+    "start_ingest_stream",
+    "start_report_stream",
+]

@@ -2,10 +2,12 @@
 
     python -m tradelens.streaming ingest SOURCE TABLE REJECTED CHECKPOINT [--once] [--max-files N] [--max-file-age AGE]
     python -m tradelens.streaming report NAME TABLE RESULT CHECKPOINT [--once]
+    python -m tradelens.streaming merge TABLE [--file-mb N]
 
 ``--once`` processes what is there and stops (for scheduled runs); otherwise
 the query keeps polling until it is stopped. Restarting with the same
-checkpoint resumes where the last run stopped.
+checkpoint resumes where the last run stopped. ``merge`` merges the table's
+small files and prints each year's number of files before and after.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import sys
 from tradelens.session import build_session
 from tradelens.streaming import STREAM_REPORTS, start_ingest_stream, start_report_stream
 from tradelens.streaming.ingest import ANY_AGE
+from tradelens.streaming.merge import TARGET_BYTES, merge_files
 
 
 def main(argv: list[str]) -> int:
@@ -32,9 +35,16 @@ def main(argv: list[str]) -> int:
     for name in ("table", "result", "checkpoint"):
         report.add_argument(name)
     report.add_argument("--once", action="store_true")
+    merge = sub.add_parser("merge")
+    merge.add_argument("table")
+    merge.add_argument("--file-mb", type=int, default=TARGET_BYTES >> 20, help="size to aim at for each file")
     args = parser.parse_args(argv)
 
     spark = build_session(f"tradelens-stream-{args.command}")
+    if args.command == "merge":
+        for year in merge_files(spark, args.table, args.file_mb << 20):
+            print(f"{year.year}\t{year.before}\t{year.after}")
+        return 0
     if args.command == "ingest":
         query = start_ingest_stream(
             spark, args.source, args.table, args.rejected, args.checkpoint,
