@@ -130,6 +130,53 @@ def test_one_passage_in_many_documents(spark):
     assert sorted((r.doc_id, r.source_id) for r in found) == [(d, 0) for d in range(1, 60)]
 
 
+@pytest.mark.parametrize("letters,changed", [(4, 1), (4, 4), (97, 1)])
+def test_exact_repeats_behind_changed_copies(spark, letters, changed):
+    """Documents 0 to ``changed`` - 1 hold each passage with words replaced, the next two hold it word for word."""
+    rng = random.Random(letters + changed)
+    shared = [["".join(rng.choice("abcdefgh") for _ in range(letters)) for _ in range(60)] for _ in range(40)]
+
+    def document(edit):
+        return " ".join(w for p in shared for w in [*_words(rng, 30), *edit(list(p))])
+
+    def worn(words):
+        for at in rng.sample(range(60), 4):
+            words[at] = "zz"
+        return words
+
+    texts = [document(worn) for _ in range(changed)] + [document(list), document(list)]
+    found = ps.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = [texts[-1][r.start : r.end] for r in found.where(F.col("doc_id") == len(texts) - 1).collect()]
+    assert sum(any(" ".join(p) in span for span in spans) for p in shared) == 40
+
+
+def test_every_exact_repeat_lies_in_a_passage(spark):
+    """Random pastes of all lengths and changes, against all runs of 50 words."""
+    rng = random.Random(12)
+    pool = [_words(rng, rng.randrange(30, 200)) for _ in range(12)]
+    texts = []
+    for _ in range(40):
+        words = []
+        for _ in range(rng.randrange(1, 5)):
+            part = list(rng.choice(pool))
+            part = part[rng.randrange(len(part) // 2) :]
+            for _ in range(rng.choice([0, 0, 1, 3, 8])):
+                part[rng.randrange(len(part))] = "new"
+            words += part + _words(rng, rng.choice([0, 3, 60]))
+        texts.append(words)
+    found = ps.repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")).collect()
+    seen = set()
+    for doc, words in enumerate(texts):
+        inside = np.zeros(len(words), dtype=bool)
+        text = " ".join(words)
+        for r in found:
+            if r.doc_id == doc:
+                inside[len(text[: r.start].split()) : len(text[: r.end].split())] = True
+        here = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        assert all(inside[i : i + 50].all() for i, run in enumerate(here) if run in seen), doc
+        seen |= set(here)
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, rng.integers(-3, 4, 6).astype(float).tolist()) for i in range(70)]

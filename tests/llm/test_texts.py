@@ -230,3 +230,12 @@ def test_long_threads_lead_back_to_their_first_message(spark):
     rows = [(100 * t + i, (f"> {t} says {i - 1}\n" if i else "") + f"{t} says {i}") for t in (1, 2, 5, 40) for i in range(t)]
     found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert sorted((r.message_id, r.conversation_id, r.depth) for r in found) == sorted((m, m // 100 * 100, m % 100) for m, _ in rows)
+
+
+def test_long_quotation_marks_and_a_line_in_every_thread(spark):
+    """One line of all marks, and threads with ids far apart that all begin with the same words."""
+    marks = [(1, "Start here"), (2, ">" * 200_000 + " x\n> Start here\nYes")]
+    threads = [(m, t) for n in range(1, 300) for m, t in ((n << 40, "Hello all"), ((n << 40) + 1, f"> Hello all\nreply {n}"))]
+    found = {r.message_id: r for r in link_quotations(spark.createDataFrame(marks + threads, "message_id long, text string")).collect()}
+    assert found[2].answers == 1 and found[2].text == "Yes"
+    assert all(found[m + 1].answers == m for m, t in threads if t == "Hello all")

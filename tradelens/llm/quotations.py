@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.storage import stored
 
-MARKS = r"^((?:[ \t]*>)*)"
-BLOCK = 4096
+MARKS = r"^(?:[ \t>]*>)?"
+BLOCK_BITS = 12
 
 
 def quote_level(line: Column) -> Column:
     """How many quotation marks a line starts with; blanks between them don't count."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[ \t]", ""))
+    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", ""))
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """``(message_id, level, passage)``: the lines of each run of one level, joined, without marks."""
+    """``(message_id, number, run, level, passage)``: the lines of each run of one level, joined, without marks."""
     lines = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\r?\n"),
         lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, MARKS + " ?", "").alias("words")),
@@ -39,14 +39,14 @@ def _passages(messages: DataFrame) -> DataFrame:
     positions = F.posexplode(lines).alias("at", "line")
     row = Window.partitionBy("message_id").orderBy("at")  # bounded by one message's lines
     parts = (
-        messages.select("message_id", positions)
-        .select("message_id", "at", "line.*")
+        messages.select("message_id", "number", positions)
+        .select("message_id", "number", "at", "line.*")
         .withColumn("run", F.sum(F.coalesce((F.col("level") != F.lag("level").over(row)).cast("int"), F.lit(0))).over(row))
     )
     return (
-        parts.groupBy("message_id", "run", "level")
+        parts.groupBy("message_id", "number", "run", "level")
         .agg(F.array_sort(F.collect_list(F.struct("at", "words"))).alias("lines"))
-        .select("message_id", "run", "level", F.concat_ws("\n", "lines.words").alias("passage"))
+        .select("message_id", "number", "run", "level", F.concat_ws("\n", "lines.words").alias("passage"))
     )
 
 
@@ -62,7 +62,7 @@ def _short_hash(text: Column) -> Column:
 
 
 def _pieces(parts: DataFrame) -> DataFrame:
-    """``(message_id, hash, rank)`` for every quotable piece of the passages, on its own and with what it answers.
+    """``(message_id, number, hash, rank)`` for every quotable piece of the passages, on its own and with what it answers.
 
     A passage answers the deeper quotation before it or, where replies stand on
     top, after it. ``rank`` orders a message's pieces: lowest level, longest,
@@ -70,29 +70,29 @@ def _pieces(parts: DataFrame) -> DataFrame:
     """
     beside = Window.partitionBy("message_id").orderBy("run")  # bounded by one message's lines
     passages = (
-        parts.select("message_id", "run", "level", quotable(F.col("passage")).alias("pieces"))
+        parts.select("message_id", "number", "run", "level", quotable(F.col("passage")).alias("pieces"))
         .where(F.size("pieces") > 0)
         .withColumn("at", F.struct("level", F.sha2(F.col("pieces")[0], 256).alias("whole")))
-        .select("message_id", "level", "pieces", F.lag("at").over(beside).alias("above"), F.lead("at").over(beside).alias("below"))
+        .select("message_id", "number", "level", "pieces", F.lag("at").over(beside).alias("above"), F.lead("at").over(beside).alias("below"))
     )
     answered = F.when(F.col("above.level") > F.col("level"), F.col("above.whole")).when(F.col("below.level") > F.col("level"), F.col("below.whole"))
-    pieces = passages.select("message_id", "level", F.coalesce(answered, F.lit("")).alias("answered"), F.explode("pieces").alias("piece"))
+    pieces = passages.select("message_id", "number", "level", F.coalesce(answered, F.lit("")).alias("answered"), F.explode("pieces").alias("piece"))
     alone = F.explode(F.array(F.lit(False), F.lit(True))).alias("alone")
     # Pieces have no line feeds, so the two kinds of hashes never meet.
     text = F.when(F.col("alone"), F.col("piece")).otherwise(F.concat("answered", F.lit("\n"), "piece"))
     return pieces.select("*", alone).select(
-        "message_id", _short_hash(text).alias("hash"), F.struct("level", (-F.length("piece")).alias("size"), "alone").alias("rank")
+        "message_id", "number", _short_hash(text).alias("hash"), F.struct("level", (-F.length("piece")).alias("size"), "alone").alias("rank")
     )
 
 
 def _last_earlier(own: DataFrame, quoted: DataFrame) -> DataFrame:
-    """``quoted (hash, message_id, rank)`` with ``answers``: the last message before it in ``own (hash, message_id)``.
+    """``quoted (hash, message_id, number, rank)`` with ``answers``: the last message before it in ``own``.
 
-    Messages are looked up within blocks of neighbouring ids; what a block
+    Messages are looked up within blocks of neighbouring numbers; what a block
     needs from those before it is one row for each hash and block.
     """
-    events = own.select("hash", "message_id", F.col("message_id").alias("source")).unionByName(quoted, allowMissingColumns=True)
-    events = events.withColumn("block", F.floor(F.col("message_id") / BLOCK))
+    events = own.select("hash", "message_id", "number", F.col("message_id").alias("source")).unionByName(quoted, allowMissingColumns=True)
+    events = events.withColumn("block", F.shiftright("number", BLOCK_BITS))
     blocks = Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         events.groupBy("hash", "block")
@@ -155,10 +155,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .groupBy(F.col("message_id").cast("long").alias("message_id"))
         .agg(F.max("text").alias("text"))
     )
+    # Ids may lie far apart. Numbered along them, each block is full but for the last of a partition.
+    ordered = messages.repartitionByRange("message_id").sortWithinPartitions("message_id")
+    messages = stored(ordered.withColumn("number", F.monotonically_increasing_id()), "ordered")
     parts = stored(_passages(messages), "quotations")
-    pieces = _pieces(parts)
-    own = pieces.where("rank.level = 0").select("hash", "message_id").distinct()
-    quoted = pieces.where("rank.level > 0").groupBy("hash", "message_id").agg(F.min("rank").alias("rank"))
+    pieces = stored(_pieces(parts), "pieces")
+    own = pieces.where("rank.level = 0").select("hash", "message_id", "number").distinct()
+    quoted = pieces.where("rank.level > 0").groupBy("hash", "message_id", "number").agg(F.min("rank").alias("rank"))
     answers = (
         _last_earlier(own, quoted)
         .groupBy("message_id")
