@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tradelens.llm import near_duplicates as nd
 from tradelens.llm import passages as ps
 from tradelens.llm.components import smallest_reachable
+from tradelens.llm.texts import joint_runs
 from tradelens.llm.top_products import sparse_rows, top_inner_products
 
 
@@ -54,12 +56,12 @@ def test_simhash_matches_its_definition(monkeypatch):
     assert nd.simhash(long) == whole
 
 
-@pytest.mark.parametrize("shard,leaf", [(1 << 15, 2048), (50, 20)])
-def test_close_fingerprints_are_linked(spark, monkeypatch, shard, leaf):
-    monkeypatch.setattr(nd, "SHARD", shard)
+@pytest.mark.parametrize("crowd,leaf", [(nd.CROWD, nd.LEAF), (nd.CROWD, 20), (50, 20)])
+def test_close_fingerprints_are_linked(spark, monkeypatch, crowd, leaf):
+    monkeypatch.setattr(nd, "CROWD", crowd)
     monkeypatch.setattr(nd, "LEAF", leaf)
     rng = random.Random(5)
-    points = [rng.getrandbits(64) for _ in range(200)]
+    points = [rng.getrandbits(64) for _ in range(200)] + [rng.getrandbits(48) for _ in range(200)]  # many with one part alike
     for _ in range(200):  # neighbours up to four bits away, some of neighbours
         bits = rng.sample(range(64), rng.randrange(1, 5))
         points.append(rng.choice(points) ^ sum(1 << b for b in bits))
@@ -72,6 +74,23 @@ def test_close_fingerprints_are_linked(spark, monkeypatch, shard, leaf):
     assert {n: got.get(n, n) for n in range(len(points))} == want
 
 
+@pytest.mark.parametrize("size", [10**5, 10**7])
+def test_copies_of_a_fingerprint_do_not_grow(spark, size):
+    points = spark.range(size).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("node"))
+    assert nd.buckets(points, 3).count() == 4 * size
+
+
+def test_joint_runs_keep_runs_whole():
+    rng = np.random.default_rng(1)
+    keys = np.sort(rng.integers(0, 60, 1000))
+    cuts = [0, 0, 1, 130, 131, 700, 1000]
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[a:b])], names=["k"]) for a, b in zip(cuts, cuts[1:])]
+    for least in (1, 40, 5000):
+        parts = [g["k"] for g in joint_runs(batches, ["k"], least)]
+        assert np.concatenate(parts).tolist() == keys.tolist()
+        assert all(a[-1] != b[0] for a, b in zip(parts, parts[1:])) and all(len(p) >= least for p in parts[:-1])
+
+
 def test_near_duplicate_groups_with_odd_rows(spark):
     rows = [(5, "a b c d"), (3, "A B C D"), (9, None), (8, ""), (7, "other words are here now"), (None, "a b c d"), (5, "a b c d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fingerprint", F.lit("own column"))

@@ -1,40 +1,38 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
-Documents with the same fingerprint are one point. The points are divided by a
-vantage-point tree: each node has a vantage point and a distance, nearer points
-go left and farther ones right. By the triangle inequality, two points within
-``radius`` bits that fall on different sides both lie within ``radius`` bits
-of the border, so copying the farther side's border points to the left as well
-makes every close pair meet in at least one leaf. Leaves are searched
-exhaustively, by the same tree built further on the leaf's own points.
-
-The upper tree is fitted on a bounded sample of fingerprints; all points pass
-through it. Inside a leaf, each class of linked points is reported as links to
-its smallest member, never as all pairs. The links of all leaves are joined
-into components.
+Documents with the same fingerprint are one point. Points within ``radius`` bits
+of each other agree in at least one of ``radius`` + 1 parts of the fingerprint.
+So every point is dealt to one bucket for each part, which takes the same number
+of copies at any size of the corpus, and close pairs meet in a bucket.
+
+A bucket is divided by a vantage-point tree: each node has a vantage point and a
+distance, nearer points go left and farther ones right. By the triangle
+inequality, two points within ``radius`` bits that fall on different sides both
+lie within ``radius`` bits of the border, so copying the farther side's border
+points to the left as well makes every close pair meet in a leaf. Leaves are
+searched exhaustively. Each class of linked points is reported as links to its
+smallest member, never as all pairs. The links of all buckets are joined into
+components.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tradelens.llm.components import smallest_reachable
 from tradelens.llm.storage import stored
-from tradelens.llm.texts import key_runs, small_batches, word_lists
+from tradelens.llm.texts import joint_runs, small_batches, word_lists
 
 SEED = 42
 LEAF = 2048  # points that are compared with each other directly
-SHARD = 1 << 15  # points that a leaf of the upper tree aims at
-MAX_SAMPLE = 1 << 16
-MAX_LEAF_ROWS = 1 << 20
+CROWD = 1 << 18  # points of a bucket that a task takes
 
 
 def simhash(raw: bytes | None, shingle: int = 3) -> int:
@@ -93,37 +91,6 @@ def best_split(points: np.ndarray, radius: int) -> tuple[np.uint64, int] | None:
     return best
 
 
-class VantageTree:
-    """A tree over a sample that sends every point to one or more leaves."""
-
-    def __init__(self, sample: np.ndarray, radius: int, leaf: int):
-        self.radius, self.leaves = radius, 0
-        self.root = self._build(sample, leaf)
-
-    def _build(self, points: np.ndarray, leaf: int):
-        split = best_split(points, self.radius) if len(points) > max(leaf, 1) else None
-        if split is None:
-            self.leaves += 1
-            return self.leaves - 1
-        far = distances(points, split[0])
-        left, right = points[far <= split[1] + self.radius], points[far > split[1]]
-        return (*split, self._build(left, leaf), self._build(right, leaf))
-
-    def leaves_of(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Leaves and the positions of the points that they get."""
-        open_nodes = [(self.root, np.arange(len(points)))]
-        while open_nodes:
-            node, at = open_nodes.pop()
-            if not len(at):
-                continue
-            if isinstance(node, int):
-                yield node, at
-                continue
-            vantage, border, left, right = node
-            far = distances(points[at], vantage)
-            open_nodes += [(left, at[far <= border + self.radius]), (right, at[far > border])]
-
-
 def _scan(points: np.ndarray, nodes: np.ndarray, radius: int, out: list[tuple[np.ndarray, int]]) -> None:
     """Link each point to the smallest node of its class by growing one class after another."""
     order = np.argsort(nodes)
@@ -160,6 +127,17 @@ def close_links(points: np.ndarray, nodes: np.ndarray, radius: int) -> list[tupl
     return out
 
 
+def buckets(points: DataFrame, radius: int) -> DataFrame:
+    """``points`` with a ``bucket`` for each of ``radius`` + 1 parts of the fingerprint."""
+    width = -(-64 // (radius + 1))
+
+    def part(i: int) -> Column:
+        rest = F.shiftrightunsigned("fingerprint", i * width)
+        return F.xxhash64(F.lit(i), rest.bitwiseAND((1 << width) - 1) if width < 64 else rest)
+
+    return points.withColumn("bucket", F.explode(F.array(*(part(i) for i in range(radius + 1)))))
+
+
 def close_pairs(points: DataFrame, radius: int = 3) -> DataFrame:
     """Links ``(a, b)`` that connect the nodes of ``(fingerprint, node)`` within ``radius`` bits.
 
@@ -167,39 +145,27 @@ def close_pairs(points: DataFrame, radius: int = 3) -> DataFrame:
     by the returned links, directly or through others; there is at most one
     link for a point and leaf.
     """
-    total = points.count()
-    rate = min(1.0, MAX_SAMPLE / max(total, 1))
-    ticket = F.pmod(F.xxhash64(F.col("fingerprint"), F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    sample = points.where(ticket < rate).select("fingerprint").orderBy("fingerprint").toPandas()["fingerprint"]
-    tree = VantageTree(sample.to_numpy(np.int64).view(np.uint64), radius, math.ceil(SHARD * rate))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints, nodes = (batch.column(i).to_numpy() for i in (0, 1))
-            found = list(tree.leaves_of(prints.view(np.uint64)))
-            at = np.concatenate([a for _, a in found])
-            leaf = np.concatenate([np.full(len(a), n) for n, a in found])
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (leaf, prints[at], nodes[at])], names=["leaf", "fingerprint", "node"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in key_runs(batches, ["leaf", "i", "j"]):
+        # Small buckets are searched together.
+        for group in joint_runs(batches, ["bucket", "i", "j"], LEAF):
             for nodes, root in close_links(group["fingerprint"].view(np.uint64), group["node"], radius):
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.full(len(nodes), root))], names=["a", "b"])
 
-    dealt = points.select("fingerprint", F.col("node").cast("long")).mapInArrow(deal, "leaf long, fingerprint long, node long")
-    dealt = stored(dealt, "leaves")
-    # A leaf that no split makes smaller is searched in blocks, each pair of blocks in a task.
-    crowded = {r["leaf"]: r["count"] for r in dealt.groupBy("leaf").count().where(F.col("count") > MAX_LEAF_ROWS).collect()}
+    dealt = buckets(points.select("fingerprint", F.col("node").cast("long").alias("node")), radius)
+    # A crowded bucket is searched in blocks, each pair of blocks in a task.
+    counts = dealt.groupBy("bucket").agg(F.ceil(2 * F.count("*") / CROWD).cast("int").alias("blocks"))
+    crowded = {r["bucket"]: r["blocks"] for r in counts.where(F.col("blocks") > 2).collect()}  # few: each has over CROWD points
     blocks = F.lit(1)
-    for leaf, rows in crowded.items():
-        blocks = F.when(F.col("leaf") == leaf, math.ceil(2 * rows / MAX_LEAF_ROWS)).otherwise(blocks)
+    if crowded:
+        blocks = F.coalesce(F.create_map(*(F.lit(x) for pair in crowded.items() for x in pair))[F.col("bucket")], blocks)
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
     dealt = (
         dealt.withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("leaf", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fingerprint", "node")
+        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fingerprint", "node")
     )
-    return dealt.repartition("leaf", "i", "j").sortWithinPartitions("leaf", "i", "j").mapInArrow(link, "a long, b long")
+    return dealt.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:

@@ -66,3 +66,25 @@ def key_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[dic
                 held.setdefault(n, []).append(c[lo:hi])
     if held:
         yield {n: np.concatenate(parts) for n, parts in held.items()}
+
+
+def joint_runs(batches: Iterable[pa.RecordBatch], keys: list[str], least: int) -> Iterator[dict[str, np.ndarray]]:
+    """As ``key_runs``, but neighbouring runs come together until they have ``least`` rows."""
+    held: list[dict[str, np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = {n: batch.column(i).to_numpy(zero_copy_only=False) for i, n in enumerate(batch.schema.names)}
+        change = np.ones(batch.num_rows, dtype=bool)
+        change[1:] = np.any([columns[k][1:] != columns[k][:-1] for k in keys], axis=0)
+        change[0] = bool(held) and any(held[-1][k][-1] != columns[k][0] for k in keys)
+        cuts, start = np.flatnonzero(change), 0
+        while (at := np.searchsorted(cuts, start + max(least - rows, 0))) < len(cuts):
+            held.append({n: c[start : cuts[at]] for n, c in columns.items()})
+            yield {n: np.concatenate([h[n] for h in held]) for n in columns}
+            held, rows, start = [], 0, int(cuts[at])
+        held.append({n: c[start:] for n, c in columns.items()})
+        rows += batch.num_rows - start
+    if held:
+        yield {n: np.concatenate([h[n] for h in held]) for n in held[0]}
