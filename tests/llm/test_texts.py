@@ -145,6 +145,7 @@ def test_quality_drops_junk_and_keeps_prose(spark):
     rows = [(i, t if i % 2 else t.replace(" ", "### ")) for i, t in enumerate(prose)] + [(90, None), (91, "few words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(None, 1), (3, None)], "doc_id long, quality int")
+    docs = docs.withColumns({"quality": F.lit("own column"), "score": F.lit(1)})
     got = {r.doc_id: r.kept for r in quality.judge_quality(docs, quality.fit_quality(docs, labels)).collect()}
     assert got == {i: bool(i % 2) for i in range(80)} | {90: False, 91: False}
 
@@ -155,6 +156,23 @@ def test_raking_meets_reachable_targets():
     assert np.allclose([take[:2].sum(), take[[0, 2]].sum()], [500, 400], atol=1) and (take <= cells["tokens"]).all()
 
 
+def test_mixture_takes_what_the_targets_allow():
+    cells = pd.DataFrame({"s": list("aabbc"), "l": list("xyxyx"), "tokens": [4000, 4000, 1000, 1000, 1]})
+    targets = {"s": pd.Series({"a": 0.5, "b": 0.495, "c": 0.005}), "l": pd.Series({"x": 0.5, "y": 0.5})}
+    total = mixing.reachable_total(cells, targets)
+    assert 4000 <= total <= 4100  # all of b, though c can't give its share
+    gaps = mixing.gaps(cells, mixing.rake(cells, targets, total), targets)
+    assert gaps["s"] < 0.02 and gaps["l"] < 0.01
+    assert mixing.reachable_total(cells, {"l": pd.Series({"x": 5001 / 10001, "y": 5000 / 10001})}) == 10001
+
+
+def test_rows_without_an_id_are_sampled_by_their_text(spark):
+    rows = [(None, f"text {i}", "a", "x", 1) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, tokens int")
+    found = mixing.mix_documents(docs, default_tokenizer(), keep=0.5).collect()
+    assert len(found) == 200 and 60 < sum(r.sampled for r in found) < 140
+
+
 def test_mixing_samples_towards_the_targets(spark):
     rows = [(i, f"some text {i}", "big" if i % 10 else "small", "en" if i % 3 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows + [(9000, None, "big", "en")], "doc_id long, text string, source string, lang string")

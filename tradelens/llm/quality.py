@@ -106,7 +106,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
             yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["quality", *FEATURES])
 
     sample = (
-        small_batches(docs).where(F.col("text").isNotNull())
+        small_batches(docs).select("doc_id", "text").where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")  # bounded by max_labelled
         .select(F.col("text").cast("binary"), "quality")
         .mapInArrow(describe, ", ".join(f"{c} double" for c in ("quality", *FEATURES)))

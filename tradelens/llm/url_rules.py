@@ -7,8 +7,8 @@ the rules on the first eight hex digits of their SHA-256 digests, and the full
 digest and the rest of the path decide. The longest fitting rule wins.
 
 Expansions go no deeper than the deepest rule, so a URL with thousands of dots
-or slashes stays cheap. The best rule of a URL is found within the task that
-expanded it when the rules are small enough for Spark to broadcast.
+or slashes stays cheap. Up to ``FEW_RULES`` are sent to every task, so expanded
+URLs are not shuffled before they meet them; more are joined by digest.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHORT_DIGEST = 8
+FEW_RULES = 50_000  # about 10 MB
 
 
 def _after_scheme(url: Column) -> Column:
@@ -59,9 +60,12 @@ def judge_urls(
     )
     digest = F.sha2(F.concat("rule_host", _folder(F.col("rule_path"))), 256)
     named = named.select("*", digest.alias("rule_digest"), F.substring(digest, 1, SHORT_DIGEST).alias("short"))
-    labels, slashes = named.agg(
-        F.max(F.size(F.split("rule_host", r"\."))), F.max(F.size(F.split("rule_path", "/")) - 1)
+    labels, slashes, n_rules, chars = named.agg(
+        F.max(F.size(F.split("rule_host", r"\."))), F.max(F.size(F.split("rule_path", "/")) - 1), F.count("*"),
+        F.max(F.length("rule_host") + F.length("rule_path")),
     ).first()
+    if n_rules <= FEW_RULES and (chars or 0) <= 2000:
+        named = F.broadcast(named)
 
     urls = pages.select(
         F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")
