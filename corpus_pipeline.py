@@ -30,9 +30,16 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and texts without letters."""
-    found = predict_languages(docs, fit_language_model(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    """Drop documents in no recognisable language and give those without ``lang`` the one found.
+
+    That leaves out null texts and texts without letters. Later stages mix by ``lang``.
+    """
+    found = stored(predict_languages(docs, fit_language_model(docs)), "languages")
+    kept = _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    # Only texts without a language are joined with what was found.
+    named = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.min("lang_pred").alias("_lang"))
+    unnamed = kept.where(F.col("lang").isNull()).join(named, F.col("doc_id") == F.col("_doc"), "left").withColumn("lang", F.col("_lang"))
+    return kept.where(F.col("lang").isNotNull()).unionByName(unnamed.select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

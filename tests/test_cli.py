@@ -37,6 +37,13 @@ def test_command_line_takes_a_year_and_a_country(spark, run_dir):
     assert [x.split("\t")[0] for x in lines()] == ["Chile"]
 
 
+@pytest.mark.parametrize("call", [["year_count", "--year", "2016"], ["nightly", "--country", "Chile"], ["country_count", "--flow", "Import"]])
+def test_unused_options_are_refused(run_dir, call):
+    out = os.path.join(run_dir, "out")
+    assert jobs.main([call[0], run_dir, out, *call[1:]]) == 2
+    assert not os.path.exists(out)
+
+
 def test_unknown_report_is_an_error(spark, run_dir):
     with pytest.raises(ValueError):
         jobs.run_report(spark, "no_such_report", run_dir, os.path.join(run_dir, "out"))

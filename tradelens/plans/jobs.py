@@ -23,6 +23,8 @@ Command line (``python -m tradelens.plans.jobs`` or ``spark-submit`` of this fil
     jobs.py ingest   INPUT OUTPUT_ROOT
     jobs.py validate INPUT OUTPUT
     jobs.py top_from_totals STAGE OUTPUT
+
+A job refuses options that it has no use for.
 """
 
 from __future__ import annotations
@@ -352,16 +354,27 @@ def read_nightly_reports(spark: SparkSession, outputs: NightlyOutputs) -> DataFr
     return result
 
 
+# The options that each report takes; all other jobs take none.
+REPORT_OPTIONS = {
+    "top_commodity_flow": {"year"},
+    "country_count": {"country"},
+    "avg_trade_unit_year_category": {"country", "flow"},
+}
+
+
 def main(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="jobs.py", description="Trade reports and ingest as batch jobs.")
     parser.add_argument("job", choices=[*TEXT_REPORTS, "nightly", "ingest", "validate", "top_from_totals"])
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--year", type=int, help="only this year (top_commodity_flow); all years if not given")
-    parser.add_argument("--country", default=reports.DEFAULT_COUNTRY, help="for reports on one country, ignoring case")
-    parser.add_argument("--flow", default=reports.DEFAULT_FLOW, help="for reports on one flow, ignoring case")
+    parser.add_argument("--country", help=f"for reports on one country, ignoring case ({reports.DEFAULT_COUNTRY})")
+    parser.add_argument("--flow", help=f"for reports on one flow, ignoring case ({reports.DEFAULT_FLOW})")
     try:
         args = parser.parse_args(argv)
+        options = {name: value for name in ("year", "country", "flow") if (value := getattr(args, name)) is not None}
+        if unused := options.keys() - REPORT_OPTIONS.get(args.job, set()):
+            parser.error(f"{args.job} has no use for {', '.join('--' + name for name in sorted(unused))}")
     except SystemExit as stop:
         return int(stop.code or 0)
     from tradelens.session import build_session
@@ -370,7 +383,7 @@ def main(argv: list[str]) -> int:
     jobs = {"nightly": run_nightly, "ingest": run_ingest, "validate": run_validation, "top_from_totals": run_top_from_totals}
     if args.job in jobs:
         return jobs[args.job](spark, args.input, args.output)
-    return run_report(spark, args.job, args.input, args.output, ReportParameters(args.year, args.country, args.flow))
+    return run_report(spark, args.job, args.input, args.output, ReportParameters(**options))
 
 
 if __name__ == "__main__":
