@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tradelens.operators import matches_ignoring_case
 from tradelens.operators.aggregate import exact_sum
 from tradelens.plans.jobs import write_by_year
-from tradelens.plans.lines import DATA, parse_all, rejected_files, staged, with_kind
+from tradelens.plans.lines import DATA, parse_all, rejected_files, with_kind
 from tradelens.schema import TRADE_COLUMNS
+from tradelens.session import staged
 
 
 def positive(measure: str) -> Column:
@@ -102,26 +103,29 @@ def trade_price_index(clean: DataFrame) -> DataFrame:
     )
 
 
-def mark_restated(rows: DataFrame) -> DataFrame:
+def mark_restated(rows: DataFrame, **landed_before: Column) -> DataFrame:
     """``rows`` plus ``restated_by``, the latest revision file that replaces the row, or null.
 
     Rows carry the name and landing time of their file. A revision, a file
     whose name starts with ``revision_``, replaces the rows of earlier files
     with the same year, code, country and flow; the last two ignore case.
+    Each further name adds a column like ``restated_by`` that only counts
+    revisions which landed before the given time.
     """
+    counted = {"restated_by": F.lit(True)} | {name: F.col("file_time") < time for name, time in landed_before.items()}
+    landed = F.struct("file_time", "file_name")
     same = {"_country": F.lower("country_or_area"), "_flow": F.lower("flow")}
     keys = ["year", "comm_code", *same]
     rows = rows.withColumns(same)
     revisions = (
         rows.where(F.substring_index("file_name", "/", -1).startswith("revision_"))
         .groupBy(*keys)
-        .agg(F.max(F.struct("file_time", "file_name")).alias("_latest"))
+        .agg(*(F.max(F.when(counts, landed)).alias(f"_{name}") for name, counts in counted.items()))
     )
-    later = F.col("_latest") > F.struct("file_time", "file_name")
     return (
         rows.join(revisions, keys, "left")
-        .withColumn("restated_by", F.when(later, F.col("_latest.file_name")))
-        .drop("_latest", *same)
+        .withColumns({name: F.when(F.col(f"_{name}") > landed, F.col(f"_{name}.file_name")) for name in counted})
+        .drop(*(f"_{name}" for name in counted), *same)
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import field, parse_measure
 from tradelens.functions.parsing import JVM_DOUBLE_BODY, JVM_INT_BODY
 from tradelens.schema import HEADER, SUBTOTAL_CODE, TRADE_COLUMNS
-from tradelens.session import new_work_dir
+from tradelens.session import staged
 
 BLANK, HEADER_KIND, INVALID, SUBTOTAL, DATA = "blank", "header", "invalid", "subtotal", "data"
 
@@ -111,7 +111,7 @@ def parse_rows(kinds: DataFrame) -> DataFrame:
     data = kinds.where(F.col("kind") == DATA).select(
         *position, F.split(F.col("value"), ";", -1).alias("_fields")
     )
-    return data.select(*position, *_typed_fields(F.col("_fields")))
+    return data.select(*position, *typed_fields(F.col("_fields")))
 
 
 def parse_all(kinds: DataFrame) -> DataFrame:
@@ -123,10 +123,11 @@ def parse_all(kinds: DataFrame) -> DataFrame:
     text = F.when(F.col("kind") == INVALID, F.col("value"))
     position = [c for c in kinds.columns if c != "value"]
     split = kinds.select(*position, text.alias("value"), fields.alias("_fields"))
-    return split.select(*position, "value", *_typed_fields(F.col("_fields")))
+    return split.select(*position, "value", *typed_fields(F.col("_fields")))
 
 
-def _typed_fields(f: Column) -> list[Column]:
+def typed_fields(f: Column) -> list[Column]:
+    """The columns of the trade table from the fields of a data line."""
     return [
         field(f, 0).alias("country_or_area"),
         field(f, 1).try_cast("int").alias("year"),
@@ -150,11 +151,10 @@ def rejected_files(kinds: DataFrame) -> DataFrame:
     )
 
 
-def staged(parsed: DataFrame) -> DataFrame:
-    """Parsed lines stored in the work folder and read back: the only pass over the text."""
-    path = new_work_dir(parsed.sparkSession, "parsed")
-    parsed.write.parquet(path)
-    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+def sound_rows(kinds: DataFrame) -> DataFrame:
+    """The ``data`` lines of every file without an invalid line."""
+    bad = rejected_files(kinds).select("file_name")
+    return kinds.where(F.col("kind") == DATA).join(bad, "file_name", "left_anti")
 
 
 def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,8 +166,7 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kinds = staged(parse_all(with_kind(lines)))
     bad = rejected_files(kinds)
-    rows = kinds.where(F.col("kind") == DATA).select("file_name", "line_no", *TRADE_COLUMNS)
-    return rows.join(bad.select("file_name"), "file_name", "left_anti"), bad
+    return sound_rows(kinds).select("file_name", "line_no", *TRADE_COLUMNS), bad
 
 
 def fail_on_invalid(lines: DataFrame) -> DataFrame:

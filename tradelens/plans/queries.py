@@ -11,14 +11,17 @@ shared work folder and read their results back from storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tradelens.operators import clean_records
 from tradelens.operators.clean import prefilter_ignoring_case
-from tradelens.plans import analyses, checks, reports
+from tradelens.plans import analyses, changes, checks, completion, outlook, repairs, reports
 from tradelens.plans.export import TEXT_REPORTS, ReportParameters
-from tradelens.plans.jobs import read_nightly_reports, run_chosen_lines, run_nightly_lines
+from tradelens.plans.jobs import read_nightly_reports, run_chosen_lines, run_nightly_lines, write_by_year
 from tradelens.plans.lines import (
     classify_lines,
     ingest_lines,
@@ -198,6 +201,33 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unit_price_outliers(_ingested(spark, data_dir))
 
 
+def repair_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of files that ingest sets aside, recovered in a fresh work folder and read back."""
+    paths = repairs.write_repaired_files(spark, _lines(spark, data_dir), new_work_dir(spark, "repaired"))
+    recovered = StructType([*INGESTED_SCHEMA, StructField("repaired", BooleanType())])
+    return spark.read.schema(recovered).parquet(paths["recovered"]).select(*recovered.fieldNames())
+
+
+def harmonize_trade_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ingested table with one spelling for each name to a fresh work folder and read it back."""
+    paths = completion.write_harmonized_table(spark, _ingested(spark, data_dir), new_work_dir(spark, "harmonized"))
+    return spark.read.schema(INGESTED_SCHEMA).parquet(paths["table"]).select(*INGESTED_SCHEMA.fieldNames())
+
+
+def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ingested table with left-out weights estimated to a fresh work folder and read it back."""
+    rows, path = completion.estimate_weights(_lines(spark, data_dir)), new_work_dir(spark, "weights")
+    write_by_year(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def publish_trade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what changed in the current trade table since 2018 to a fresh work folder and read it back."""
+    since = datetime(2018, 1, 1, tzinfo=timezone.utc)
+    path = changes.publish_changes(spark, read_trade_lines(spark, data_dir), new_work_dir(spark, "changes"), since)
+    return spark.read.parquet(path)
+
+
 def _report_lines(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     return TEXT_REPORTS[report].lines(_ingested(spark, data_dir)).select("line")
 
@@ -294,6 +324,16 @@ def trade_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.trade_price_index(_clean(spark, data_dir))
 
 
+def export_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each country could export next, per year."""
+    return outlook.export_opportunities(comparative_advantage(spark, data_dir))
+
+
+def forecast_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's trade value per country and flow, and the latest year's as a test."""
+    return outlook.forecast_trade_values(_clean(spark, data_dir))
+
+
 def current_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trade table after all restatements to a fresh work folder and read it back."""
     paths = analyses.write_current_table(spark, read_trade_lines(spark, data_dir), new_work_dir(spark, "current"))

@@ -364,6 +364,71 @@ SELECT tx.* FROM tx JOIN landed l USING (file_name) WHERE NOT EXISTS (
   WHERE r.year = tx.year AND r.comm_code = tx.comm_code AND r.c = lower(tx.country_or_area) AND r.f = lower(tx.flow)
     AND (r.t > l.t OR (r.t = l.t AND r.file_name > tx.file_name)))"""
 
+EXPORT_OPPORTUNITIES_SQL = COMPARATIVE_ADVANTAGE_SQL.replace("\nSELECT *,", ",\na AS (SELECT *,", 1) + """),
+m AS (SELECT year, country, comm_code FROM a WHERE rca >= 1 - 1e-9),
+k AS (SELECT year, comm_code, count(*) AS n FROM m GROUP BY ALL),
+p AS (
+  SELECT b.year, b.comm_code, c.comm_code AS other, count(*) / greatest(any_value(kb.n), any_value(kc.n)) AS proximity
+  FROM m b JOIN m c ON c.year = b.year AND c.country = b.country AND c.comm_code <> b.comm_code
+  JOIN k kb ON kb.year = b.year AND kb.comm_code = b.comm_code
+  JOIN k kc ON kc.year = c.year AND kc.comm_code = c.comm_code GROUP BY ALL),
+w AS (SELECT year, comm_code, sum(proximity) AS whole FROM p GROUP BY ALL),
+d AS (
+  SELECT p.year, m.country, p.comm_code, sum(proximity) AS part
+  FROM p JOIN m ON m.year = p.year AND m.comm_code = p.other GROUP BY ALL)
+SELECT year, country, comm_code, coalesce(export_usd, 0.0) AS export_usd, part / whole AS density
+FROM d JOIN w USING (year, comm_code) LEFT JOIN a USING (year, country, comm_code)
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.year = d.year AND m.country = d.country AND m.comm_code = d.comm_code)"""
+
+# The current table of all files and of those that landed before 2018, by source line.
+PUBLISH_TRADE_CHANGES_SQL = LINES_CTE + """,
+landed AS (SELECT file_name, min(file_time) AS t FROM trade_lines GROUP BY file_name),
+revised AS (
+  SELECT DISTINCT year, comm_code, lower(country_or_area) AS c, lower(flow) AS f, t, file_name
+  FROM tx JOIN landed USING (file_name) WHERE regexp_matches(file_name, '(^|/)revision_[^/]*$')),
+r AS (
+  SELECT tx.file_name, tx.line_no, any_value(l.t) < TIMESTAMPTZ '2018-01-01 00:00:00+00' AS early,
+         count(r.t) AS n, count(CASE WHEN r.t < TIMESTAMPTZ '2018-01-01 00:00:00+00' THEN 1 END) AS n_early
+  FROM tx JOIN landed l USING (file_name) LEFT JOIN revised r
+    ON r.year = tx.year AND r.comm_code = tx.comm_code AND r.c = lower(tx.country_or_area) AND r.f = lower(tx.flow)
+    AND (r.t > l.t OR (r.t = l.t AND r.file_name > tx.file_name))
+  GROUP BY ALL)
+SELECT CASE WHEN n = 0 THEN 'added' ELSE 'removed' END AS change, tx.*
+FROM tx JOIN r USING (file_name, line_no) WHERE (n = 0) <> (early AND n_early = 0)"""
+
+# --- repaired and completed tables --------------------------------------------------
+
+_USUAL = {
+    c: f"""(SELECT name, arg_min(spelling, (-n, spelling)) AS usual FROM (
+    SELECT trim({c}, ' ' || chr(9)) AS spelling, lower(trim({c}, ' ' || chr(9))) AS name, count(*) AS n FROM tx GROUP BY ALL)
+    GROUP BY name)"""
+    for c in ("country_or_area", "commodity", "flow", "quantity_name", "category")
+}
+
+HARMONIZE_TRADE_NAMES_SQL = LINES_CTE + "\nSELECT tx.* REPLACE (" + ", ".join(
+    f"u_{c}.usual AS {c}" for c in _USUAL
+) + ") FROM tx" + "".join(
+    f"\nJOIN {usual} u_{c} ON u_{c}.name = lower(trim(tx.{c}, ' ' || chr(9)))" for c, usual in _USUAL.items()
+)
+
+ESTIMATE_MISSING_WEIGHTS_SQL = LINES_CTE + """,
+x AS (SELECT tx.*, f[7] = '' AS missing FROM tx JOIN kinds USING (file_name, line_no)),
+d AS (
+  SELECT comm_code, year, weight_kg / trade_usd AS ratio FROM x
+  WHERE trade_usd > 0 AND isfinite(trade_usd) AND weight_kg > 0 AND isfinite(weight_kg)),
+y AS (SELECT comm_code, year, median(ratio) AS of_year FROM d GROUP BY ALL),
+c AS (SELECT comm_code, median(ratio) AS of_code FROM d GROUP BY ALL),
+b AS (
+  SELECT *, CASE WHEN NOT missing THEN 'reported'
+                 WHEN NOT (trade_usd > 0 AND isfinite(trade_usd)) OR of_code IS NULL THEN 'none'
+                 WHEN of_year IS NOT NULL THEN 'year' ELSE 'all_years' END AS basis
+  FROM x LEFT JOIN y USING (comm_code, year) LEFT JOIN c USING (comm_code))
+SELECT file_name, line_no, country_or_area, year, comm_code, commodity, flow, trade_usd,
+       CASE basis WHEN 'reported' THEN weight_kg WHEN 'year' THEN trade_usd * of_year
+                  WHEN 'all_years' THEN trade_usd * of_code END AS weight_kg,
+       quantity_name, quantity, category, basis
+FROM b"""
+
 # --- checks of landed files --------------------------------------------------------
 
 _WRITTEN = (
