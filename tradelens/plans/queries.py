@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tradelens.operators import clean_records
 from tradelens.operators.clean import prefilter_ignoring_case
@@ -204,8 +203,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of files that ingest sets aside, recovered in a fresh work folder and read back."""
     paths = repairs.write_repaired_files(spark, _lines(spark, data_dir), new_work_dir(spark, "repaired"))
-    recovered = StructType([*INGESTED_SCHEMA, StructField("repaired", BooleanType())])
-    return spark.read.schema(recovered).parquet(paths["recovered"]).select(*recovered.fieldNames())
+    schema = repairs.RECOVERED_SCHEMA
+    return spark.read.schema(schema).parquet(paths["recovered"]).select(*schema.fieldNames())
 
 
 def harmonize_trade_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.functions.parsing import field, is_jvm_double, is_jvm_int
 from tradelens.plans.jobs import write_by_year
@@ -15,6 +16,8 @@ from tradelens.session import staged
 FIELD = r'(?s);(?:".*?"(?=;|\z)|[^;]*)'
 YEAR, MEASURES = 1, (5, 6, 8)
 
+RECOVERED_SCHEMA = T.StructType([*INGESTED_SCHEMA, T.StructField("repaired", T.BooleanType())])
+
 
 def repaired_fields(value: Column) -> Column:
     """The fields of a malformed line, repaired where their meaning is plain.
