@@ -173,6 +173,15 @@ def test_rows_without_an_id_are_sampled_by_their_text(spark):
     assert len(found) == 200 and 60 < sum(r.sampled for r in found) < 140
 
 
+def test_topics_come_from_all_documents(spark):
+    rare = F.when(F.col("id") == 2, "quarterly copper exports").when(F.col("id") == 7, "violins play softly tonight")
+    texts = rare.otherwise("the cat sat on the mat").alias("text")
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), texts, F.lit("s").alias("source"), F.lit("en").alias("lang"))
+    found = mixing.mix_documents(docs, default_tokenizer())
+    topics = found.groupBy("topic").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).collect()
+    assert sorted((r["n"], r["first"]) for r in topics) == [(1, 2), (1, 7), (19998, 0)]
+
+
 def test_mixing_samples_towards_the_targets(spark):
     rows = [(i, f"some text {i}", "big" if i % 10 else "small", "en" if i % 3 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows + [(9000, None, "big", "en")], "doc_id long, text string, source string, lang string")

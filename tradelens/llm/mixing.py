@@ -6,8 +6,9 @@ targets, without asking a cell for more tokens than it has. A document is then
 sampled with its cell's probability, decided by a hash of its id, so the same
 documents are chosen on every run and by every task.
 
-Topics are clusters of the documents' token profiles: spherical k-means,
-fitted on a bounded sample.
+Topics are clusters of the documents' token profiles: spherical k-means over
+all documents. Profiles and centres are whole numbers, so sums and similarities
+are exact and don't depend on how Spark deals out the documents.
 """
 
 from __future__ import annotations
@@ -29,13 +30,21 @@ log = logging.getLogger(__name__)
 
 DIMENSIONS = ("source", "lang", "topic")
 PROFILE = 256
+UNIT = 1 << 14  # the length of a profile
 MAX_CELLS = 1_000_000
 
 
 def token_profile(ids: bytes) -> np.ndarray:
-    """How often a text's token ids fall into each of ``PROFILE`` buckets, damped, with length 1."""
-    counts = np.sqrt(np.bincount(np.frombuffer(ids, dtype="<u4") % PROFILE, minlength=PROFILE)).astype(np.float32)
-    return counts / max(float(np.linalg.norm(counts)), 1.0)
+    """How often a text's token ids fall into each of ``PROFILE`` buckets, damped, with length ``UNIT``."""
+    return _scaled(np.sqrt(np.bincount(np.frombuffer(ids, dtype="<u4") % PROFILE, minlength=PROFILE)))
+
+
+def _scaled(vector: np.ndarray) -> np.ndarray:
+    return np.rint(vector * (UNIT / max(float(np.linalg.norm(vector)), 1e-9))).astype("<i2")
+
+
+def _profiles(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<i2").reshape(-1, PROFILE).astype(np.float64)
 
 
 def _hash_share(salt: str) -> Column:
@@ -44,46 +53,82 @@ def _hash_share(salt: str) -> Column:
     return F.pmod(F.xxhash64(F.col("doc_id"), text, F.lit(salt)), F.lit(1 << 30)) / (1 << 30)
 
 
-def fit_topics(docs: DataFrame, tokenizer: str, topics: int = 8, max_docs: int = 4000, rounds: int = 12) -> np.ndarray:
-    """Centres of the topics, a row each, from about ``max_docs`` documents chosen by a hash of their ids."""
-    rate = min(1.0, max_docs / max(docs.count(), 1))
+def _next_start(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """A document's profile, drawn the more likely the less it is like any of the ``centres``; None if all are alike."""
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths = np.linalg.norm(centres, axis=1)
+        for batch in batches:
+            points, wait = _profiles(batch.column(0)), batch.column(1).to_numpy()
+            own = np.linalg.norm(points, axis=1)
+            alike = (points @ centres.T / np.maximum(np.outer(own, lengths), 1)).max(axis=1, initial=0)
+            far = np.flatnonzero((own > 0) & (alike < 1 - 1e-9))
+            if len(far):
+                # The first of several random waiting times comes from each in proportion to its rate.
+                wait = wait[far] / (1 - alike[far])
+                yield pa.RecordBatch.from_arrays([pa.array([wait.min()]), batch.column(0).take(pa.array([far[wait.argmin()]]))], names=["wait", "profile"])
+
+    share = (F.pmod(F.xxhash64("profile", F.lit(len(centres))), F.lit(1 << 30)) + 0.5) / (1 << 30)
+    drawn = profiles.select("profile", (-F.log(share)).alias("wait")).mapInArrow(draw, "wait double, profile binary")
+    first = drawn.orderBy("wait", "profile").first()
+    return first and np.frombuffer(bytes(first["profile"]), dtype="<i2")
+
+
+def fit_topics(profiles: DataFrame, topics: int = 8, rounds: int = 12) -> np.ndarray:
+    """Centres of the topics, a row each, from the column ``profile`` of all documents."""
+    centres = np.zeros((0, PROFILE))
+    while len(centres) < topics and (start := _next_start(profiles, centres)) is not None:
+        centres = np.vstack([centres, start])
+    if not len(centres):
+        return np.zeros((1, PROFILE))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape)
         for batch in batches:
-            rows = [token_profile(encoder.encode(raw.as_py())).tobytes() for raw in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["profile"])
-
-    texts = small_batches(docs).where((_hash_share("topics") < rate) & (F.length("text") > 0)).select(F.col("text").cast("binary"))
-    found = sorted(bytes(r[0]) for r in texts.mapInArrow(profile, "profile binary").collect())
-    if not found:
-        return np.zeros((1, PROFILE), dtype=np.float32)
-    points = np.frombuffer(b"".join(found), dtype=np.float32).reshape(-1, PROFILE)
-    centres = points[:1]
-    while len(centres) < topics:  # start from points that are far from each other
-        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
+            points = _profiles(batch.column(0))
+            near = (points @ centres.T).argmax(axis=1)
+            sums += (near == np.arange(len(centres))[:, None]).astype(np.float64) @ points
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place].astype(np.int64))], names=["place", "total"])
+
     for _ in range(rounds):
-        near = (points @ centres.T).argmax(axis=1)
-        for t in np.unique(near):
-            centre = points[near == t].sum(axis=0)
-            centres[t] = centre / max(float(np.linalg.norm(centre)), 1e-9)
+        sums = np.zeros(centres.size)
+        for place, total in profiles.select("profile").mapInArrow(add_up, "place long, total long").groupBy("place").agg(F.sum("total")).collect():
+            sums[place] = total
+        moved = np.array([_scaled(new) if new.any() else old for new, old in zip(sums.reshape(centres.shape), centres)], dtype=np.float64)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
-def measured(docs: DataFrame, tokenizer: str, centres: np.ndarray) -> DataFrame:
-    """``(doc_id, source, lang, ticket, tokens, topic)``; an end token counts for each document, so none has zero."""
+def measured(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``(doc_id, source, lang, ticket, tokens, profile)``; an end token counts for each document, so none has zero."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             ids = [encoder.encode(raw.as_py()) for raw in batch.column(4)]
-            topic = [int((centres @ token_profile(x)).argmax()) for x in ids]
-            columns = [*batch.columns[:4], pa.array([len(x) // 4 + 1 for x in ids]), pa.array(topic, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "source", "lang", "ticket", "tokens", "topic"])
+            profiles = pa.array([token_profile(x).tobytes() for x in ids], pa.binary())
+            columns = [*batch.columns[:4], pa.array([len(x) // 4 + 1 for x in ids], pa.int64()), profiles]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "source", "lang", "ticket", "tokens", "profile"])
 
     ticket = _hash_share("mixing").alias("ticket")
     return small_batches(docs).select(F.col("doc_id").cast("long"), "source", "lang", ticket, F.col("text").cast("binary")).mapInArrow(
-        measure, "doc_id long, source string, lang string, ticket double, tokens long, topic int"
+        measure, "doc_id long, source string, lang string, ticket double, tokens long, profile binary"
+    )
+
+
+def with_topics(parts: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``parts`` with each document's nearest topic in place of its profile."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = (_profiles(batch.column(5)) @ centres.T).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(topic, pa.int32())], names=["doc_id", "source", "lang", "ticket", "tokens", "topic"])
+
+    return parts.select("doc_id", "source", "lang", "ticket", "tokens", "profile").mapInArrow(
+        assign, "doc_id long, source string, lang string, ticket double, tokens long, topic int"
     )
 
 
@@ -159,8 +204,8 @@ def mix_documents(
     ``(doc_id, source, lang, topic, tokens, probability, sampled)``.
     """
     powers = {"source": 0.7, "lang": 0.7, "topic": 0.7} | (powers or {})
-    parts = stored(measured(docs, tokenizer, fit_topics(docs, tokenizer)), "measured")
-    parts = parts.fillna("", ["source", "lang"])
+    parts = stored(measured(docs, tokenizer), "measured")
+    parts = stored(with_topics(parts, fit_topics(parts)), "topics").fillna("", ["source", "lang"])
     sums = parts.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     cells = sums.limit(MAX_CELLS + 1).toPandas()
     if len(cells) > MAX_CELLS:
