@@ -20,7 +20,7 @@ from tradelens.llm.vocabulary import WordEncoder, default_tokenizer
 # Made-up texts: special tokens as text, odd letters and white space, long runs.
 ODD = [
     "It's IT'S a.,b don't, x<|endoftext|>. <|ENDOFTEXT|> 12.5, ²", "ΑΣ ΟΔΟΣ. İstanbul É e\u0301, ß.", "a\x1cb \x85q\u00a0r", "漢字, かな", "", " \n\t",
-    "word " * 3000, "x" * 5000,
+    "word " * 3000, "x" * 5000, "of%%% été.*** İ% İa., \u017f'' 12.5.. e\u0301;; 漢字!! …. '' don't'",
 ]
 
 
@@ -32,6 +32,12 @@ def test_word_encoder_equals_whole_texts():
     assert encoder.encode(None) == b""
 
 
+def test_words_are_encoded_without_their_punctuation():
+    encoder = WordEncoder(default_tokenizer())
+    encoder.encode("of%%% été!!".encode())
+    assert {"of", "%%%", "été", "!!"} <= {word.decode() for word in encoder.recent}
+
+
 def test_word_lists_cover_the_text():
     raw = b" a bb\x0bccc  \n d" * 50 + b"e" * 40
     assert sum(word_lists(raw, 16), []) == raw.split()

@@ -11,16 +11,19 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tradelens.llm.texts import word_lists
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-SPELL_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+PUNCTUATION = punctuation.encode()
+# Byte-level vocabularies write a byte without a printable Latin-1 character as one from 256 on.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
 
 
 def default_tokenizer() -> str:
@@ -28,6 +31,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def ends_in_letter(word: bytes) -> bool:
+    """Whether a UTF-8 word ends in a letter, in lower case too (a dotted capital I does not), or in an ASCII digit."""
+    return word[-1:].isalnum() or (not word.isascii() and word.decode()[-1].lower().isalpha())
+
+
 class WordIds(dict):
     """Ids of the words met so far, as little-endian unsigned 32-bit integers.
 
@@ -38,27 +46,31 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            if word[-1:] in (b",", b".") and word[-2:-1].isalnum():
-                # A letter or digit and the punctuation after it are separate tokens.
-                ids = self[word[:-1]] + self[word[-1:]]
+            stem = word.rstrip(PUNCTUATION)
+            if len(stem) < len(word) and b"<|" not in word and ends_in_letter(stem):
+                # A letter or digit and the punctuation after it are separate tokens,
+                # unless they belong to a special token.
+                ids = self[stem] + self[word[len(stem) :]]
             else:
-                ids = array("I", self.encode_word(word.decode())).tobytes()
+                ids = array("I", self.encode_word(word)).tobytes()
         self[word] = ids
         return ids
 
-    def encode_word(self, word: str) -> list[int]:
-        if word.isalpha() and word.islower() and is_normalized("NFC", word):
+    def encode_word(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if text.isalpha() and text.islower() and is_normalized("NFC", text):
             # Normalising and splitting leave such a word whole: only its bytes
             # need spelling out before the merges.
-            if not word.isascii():
-                word = SPELL_BYTES.pre_tokenize_str(word)[0][0]
-            return [t.id for t in self.tokenizer.model.tokenize(word)]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+            if not text.isascii():
+                text = word.decode("latin-1").translate(BYTE_LETTERS)
+            return [t.id for t in self.merge(text)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class WordEncoder:
