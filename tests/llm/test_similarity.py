@@ -169,6 +169,24 @@ def test_exact_repeats_behind_changed_copies(spark, letters, changed):
     assert sum(any(" ".join(p) in span for span in spans) for p in shared) == 40
 
 
+@pytest.mark.parametrize("change", [["new"], ["new", "words"], []])
+def test_changed_repeats_behind_worn_copies(spark, change):
+    """Three documents hold each passage with many words replaced, the fourth with one word changed, the last as it was."""
+    rng = random.Random(len(change))
+    shared = [_words(rng, 64) for _ in range(40)]
+    worn = [["zz" if i % 12 == first else w for i, w in enumerate(p)] for p in shared for first in (2, 5, 9)]
+    changed = [p[:at] + change + p[at + 1 :] for p in shared for at in [rng.randrange(24, 40)]]
+    texts = [" ".join(w for p in parts for w in [*_words(rng, 60), *p]) for parts in (worn[::3], worn[1::3], worn[2::3], changed, shared)]
+    found = ps.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = [texts[4][r.start : r.end] for r in found.where("doc_id = 4").collect()]
+    assert sum(any(" ".join(p) in span for span in spans) for p in shared) == 40
+
+
+def test_views_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ps, "BLOCK", 2)
+    test_changed_repeats_behind_worn_copies(spark, ["new"])
+
+
 def test_every_exact_repeat_lies_in_a_passage(spark):
     """Random pastes of all lengths and changes, against all runs of 50 words."""
     rng = random.Random(12)
