@@ -187,6 +187,21 @@ def test_views_are_compared_across_blocks(spark, monkeypatch):
     test_changed_repeats_behind_worn_copies(spark, ["new"])
 
 
+def test_only_words_near_a_seed_are_hashed(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(ps, "xxh3_64_intdigest", lambda word: hashed.append(word) or xxhash.xxh3_64_intdigest(word))
+    raw = " ".join(f"w{i}" for i in range(1000)).encode()
+    whole = ps.word_hashes(raw)
+    hashed.clear()
+    # Rows that share a doc_id also share their seeds, so these may lie beyond the end of the shorter text.
+    near = np.array([2, 500, 503, 4000])
+    some = ps.hashes_near(raw, near, 51)
+    assert hashed == [b"w%d" % i for i in [*range(54), *range(449, 555)]]
+    assert ps.views(some, near) == ps.views(whole, near)
+    assert all((a == b).all() for a, b in zip(ps.runs(raw, some, near, 50), ps.runs(raw, whole, near, 50)))
+    assert not len(ps.hashes_near(b"", near, 51))
+
+
 def test_every_exact_repeat_lies_in_a_passage(spark):
     """Random pastes of all lengths and changes, against all runs of 50 words."""
     rng = random.Random(12)
